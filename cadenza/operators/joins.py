@@ -15,14 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.session import cut_lineage
+
 # Largest side, in rows, that is broadcast after the size check.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    rows = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if rows <= max_rows else small
+    """``small`` with a broadcast hint if it has at most ``max_rows`` rows.
+
+    The candidate side is materialised in the checkpoint folder first, so the
+    size check and the join read it once instead of computing it twice.
+    """
+    landed = cut_lineage(small)
+    rows = landed.limit(max_rows + 1).count()
+    return F.broadcast(landed) if rows <= max_rows else landed
 
 
 def exclude_keys(
@@ -38,7 +45,7 @@ def exclude_keys(
     """
     cols = [on] if isinstance(on, str) else list(on)
     distinct_keys = keys.select(*cols).distinct()
-    return df.join(bounded(distinct_keys, max_broadcast_rows), cols, "left_anti")
+    return df.join(bounded(distinct_keys, max_broadcast_rows), cols, "left_anti").select(*df.columns)
 
 
 def keep_keys(
@@ -50,4 +57,4 @@ def keep_keys(
     """Rows of ``df`` whose key occurs in ``keys`` (a semi-join)."""
     cols = [on] if isinstance(on, str) else list(on)
     distinct_keys = keys.select(*cols).distinct()
-    return df.join(bounded(distinct_keys, max_broadcast_rows), cols, "left_semi")
+    return df.join(bounded(distinct_keys, max_broadcast_rows), cols, "left_semi").select(*df.columns)
