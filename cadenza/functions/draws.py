@@ -86,3 +86,15 @@ def copies_from_cdf(draw: Column, cdf: Column) -> Column:
     number of entries not exceeding the draw.
     """
     return F.size(F.filter(cdf, lambda x: x <= draw))
+
+
+def sql_row_key(*exprs: str) -> str:
+    """The ``row_key`` of SQL expressions, written in SQL (for reference queries)."""
+    parts = ", ".join(f"coalesce(CAST({e} AS VARCHAR), chr(0))" for e in exprs)
+    return f"concat_ws(chr(31), {parts})"
+
+
+def sql_keyed_draw(key_sql: str, seed: int, purpose: str) -> str:
+    """The ``keyed_draw`` of a SQL key expression, written in SQL (DuckDB dialect)."""
+    digest = f"md5('{int(seed)}|{purpose}|' || {key_sql})"
+    return f"(('0x' || substr({digest}, 1, 13))::BIGINT / {_TWO_52!r})"

@@ -27,20 +27,27 @@ def exact_share_minus_one(rows: Column, share: float) -> Column:
 
 
 def stratified_split(
-    df: DataFrame, label: str, key: Sequence[str], train: float = 0.8, seed: int = 42
+    df: DataFrame,
+    label: str,
+    key: Sequence[str],
+    train: float = 0.8,
+    seed: int = 42,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``split``: each class of n rows sends exactly ``ceil(train * n) - 1`` rows to 'train'.
 
     Which rows go is a uniform random choice within the class fixed by
-    ``seed`` and the row ``key`` (which must identify rows uniquely).  A
-    one-row class goes wholly to 'test'.
+    ``seed`` and the row ``key``.  Rows equal in ``key`` are ordered by
+    ``tiebreak``, so ``key`` plus ``tiebreak`` must identify rows.  A one-row
+    class goes wholly to 'test'.
     """
     keyed = df.withColumn("_key", row_key(*key))
     keyed = keyed.withColumn("_draw", keyed_draw(F.col("_key"), seed, "stratified_split"))
-    placed = random_positions(keyed, [label], "_draw", ["_key"])
+    keyed = keyed.withColumn("_tie", row_key(*tiebreak) if tiebreak else F.lit(""))
+    placed = random_positions(keyed, [label], "_draw", ["_key", "_tie"])
     in_train = F.col("_pos") <= exact_share_minus_one(F.col("_group_rows"), train)
     return placed.withColumn("split", F.when(in_train, "train").otherwise("test")).drop(
-        "_key", "_draw", "_pos", "_group_rows"
+        "_key", "_draw", "_tie", "_pos", "_group_rows"
     )
 
 

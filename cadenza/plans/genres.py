@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.draws import binomial_cdf, sql_keyed_draw, sql_row_key
 from cadenza.operators.labels import (
     encode_labels as encode_with,
     genre_distribution as distribution_of,
@@ -39,12 +40,15 @@ from cadenza.operators.splits import class_balance as class_balance_of
 from cadenza.operators.splits import stratified_split as stratified_split_of
 from cadenza.plans.catalog import load_feature_family
 from cadenza.plans.common import load_clean_labels, load_genre_codes, load_genre_labels
+from cadenza.plans.listening import UNRESOLVED_MISMATCHES_SQL
 from cadenza.session import run_folder
 from cadenza.sources.features import feature_columns
 from cadenza.sources.sinks import write_parquet
 
-# Columns that identify a labelled row; repeats are removed before labelling.
-VECTOR_KEY = ("track_id", "genre", "features")
+# Columns that key the random draws of a labelled row (repeats are removed
+# before labelling); the feature values only break ties between equal keys.
+VECTOR_KEY = ("track_id", "genre")
+VECTOR_TIEBREAK = ("features",)
 
 # --- reference SQL -----------------------------------------------------------
 
@@ -54,6 +58,117 @@ ENCODE_LABELS_SQL = """
 SELECT g.track_id, g.genre, c.code FROM track_genres g JOIN genre_codes c ON g.genre = c.genre
 """
 
+CLEAN_GENRE_LABELS_SQL = f"""
+SELECT track_id, genre FROM track_genres
+WHERE track_id NOT IN (SELECT track_id FROM ({UNRESOLVED_MISMATCHES_SQL}) u)
+"""
+
+_MOMENTS = [f"moments_sd_{i}" for i in range(1, 6)] + [f"moments_mean_{i}" for i in range(1, 6)]
+
+LABELLED_TRACK_VECTORS_SQL = f"""
+WITH f AS (SELECT DISTINCT substr(track_ref, 2, 18) AS track_id, {", ".join(_MOMENTS)} FROM track_features),
+fc AS (SELECT * FROM f WHERE {" AND ".join(c + " IS NOT NULL" for c in _MOMENTS)}),
+l AS (SELECT DISTINCT track_id, genre FROM ({CLEAN_GENRE_LABELS_SQL}) x)
+SELECT fc.track_id, l.genre, [{", ".join(_MOMENTS)}] AS features,
+       CAST(CASE WHEN l.genre = 'Rap' THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM fc JOIN l ON fc.track_id = l.track_id
+"""
+
+LABEL_CLEANING_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM track_genres) AS labels_before,
+       (SELECT count(*) FROM ({CLEAN_GENRE_LABELS_SQL}) c) AS labels_after,
+       (SELECT count(*) FROM ({LABELLED_TRACK_VECTORS_SQL}) v) AS labelled,
+       (SELECT count(*) FROM ({LABELLED_TRACK_VECTORS_SQL}) v WHERE label = 1) AS positives,
+       (SELECT count(DISTINCT substr(track_ref, 2, 18)) FROM track_features
+         WHERE {" OR ".join(c + " IS NULL" for c in _MOMENTS)}) AS quarantined
+"""
+
+WEIGHT_CLASSES_SQL = f"""
+SELECT track_id, genre, label, CASE WHEN label = 1 THEN 10.0 WHEN label = 0 THEN 1.0 ELSE 1.0 END AS weight
+FROM ({LABELLED_TRACK_VECTORS_SQL}) v
+"""
+
+WEIGHTS_BY_CLASS_SQL = f"""
+SELECT label, list(DISTINCT weight ORDER BY weight) AS weights FROM ({WEIGHT_CLASSES_SQL}) w GROUP BY label
+"""
+
+BINARY_METRICS_SQL = f"""
+WITH s AS (SELECT label, CASE WHEN features[1] > 0.25 THEN 1 ELSE 0 END AS p FROM ({LABELLED_TRACK_VECTORS_SQL}) v),
+c AS (SELECT count(*) AS total, count(*) FILTER (label = 1) AS actual_pos, count(*) FILTER (label = 0) AS actual_neg,
+             count(*) FILTER (p = 1) AS pred_pos, count(*) FILTER (p = 0) AS pred_neg,
+             count(*) FILTER (label = 1 AND p = 1) AS tp, count(*) FILTER (label = 0 AND p = 1) AS fp,
+             count(*) FILTER (label = 1 AND p = 0) AS fn, count(*) FILTER (label = 0 AND p = 0) AS tn FROM s)
+SELECT *, CASE WHEN pred_pos > 0 THEN tp / pred_pos END AS precision,
+          CASE WHEN actual_pos > 0 THEN tp / actual_pos END AS recall FROM c
+"""
+
+AUROC_SQL = f"""
+WITH s AS (SELECT features[1] AS score, label FROM ({LABELLED_TRACK_VECTORS_SQL}) v),
+r AS (SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS rk FROM s),
+t AS (SELECT sum(rk) FILTER (label = 1) AS rs, count(*) FILTER (label = 1) AS p, count(*) FILTER (label = 0) AS n FROM r)
+SELECT CASE WHEN p > 0 AND n > 0 THEN (rs - p * (p + 1) / 2.0) / (p * n) END AS auroc FROM t
+"""
+
+THRESHOLD_METRICS_SQL = f"""
+WITH s AS (SELECT label, features[1] / (1 + features[1]) AS p FROM ({LABELLED_TRACK_VECTORS_SQL}) v),
+t AS (SELECT unnest([0.1, 0.2, 0.3, 0.5, 0.7]::DOUBLE[]) AS threshold),
+c AS (SELECT threshold, count(*) FILTER (p > threshold) AS pred_pos, count(*) FILTER (p > threshold AND label = 1) AS tp,
+             count(*) FILTER (label = 1) AS actual FROM s, t GROUP BY threshold)
+SELECT threshold, pred_pos, tp, CASE WHEN pred_pos > 0 THEN tp / pred_pos END AS precision,
+       CASE WHEN actual > 0 THEN tp / actual END AS recall FROM c
+"""
+
+MULTICLASS_METRICS_SQL = f"""
+WITH j AS (
+  SELECT e.code AS y, CAST((((floor(v.features[6] * 10)::BIGINT % 21) + 21) % 21) + 1 AS INTEGER) AS p
+  FROM ({ENCODE_LABELS_SQL}) e JOIN ({LABELLED_TRACK_VECTORS_SQL}) v ON e.track_id = v.track_id
+),
+sizes AS (SELECT y, count(*) AS size, count(*) FILTER (y = p) AS hit FROM j GROUP BY y),
+called AS (SELECT p AS y, count(*) AS called FROM j GROUP BY p),
+per AS (SELECT s.size, coalesce(s.hit / c.called, 0.0) AS pr, s.hit / s.size AS rc
+        FROM sizes s LEFT JOIN called c ON s.y = c.y)
+SELECT sum(CASE WHEN pr + rc > 0 THEN 2 * pr * rc / (pr + rc) ELSE 0 END * size) / sum(size) AS f1,
+       sum(pr * size) / sum(size) AS weighted_precision, sum(rc * size) / sum(size) AS weighted_recall
+FROM per
+"""
+
+_VECTOR_KEY_SQL = sql_row_key("track_id", "genre")
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH v AS (SELECT *, {sql_keyed_draw(_VECTOR_KEY_SQL, 42, "stratified_split")} AS u, {_VECTOR_KEY_SQL} AS k
+           FROM ({LABELLED_TRACK_VECTORS_SQL}) x),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY u, k) AS pos, count(*) OVER (PARTITION BY label) AS n
+      FROM v)
+SELECT track_id, genre, label, CASE WHEN pos <= (4 * n + 4) // 5 - 1 THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH c AS (SELECT split, label, count(*) AS count FROM ({STRATIFIED_SPLIT_SQL}) s GROUP BY split, label)
+SELECT split, label, count, sum(count) OVER (PARTITION BY split) AS total,
+       count / sum(count) OVER (PARTITION BY split) AS ratio FROM c
+"""
+
+_TRAIN_ROWS_SQL = f"""
+SELECT s.track_id, s.genre, s.label FROM ({STRATIFIED_SPLIT_SQL}) s WHERE split = 'train'
+"""
+
+DOWNSAMPLE_MAJORITY_SQL = f"""
+WITH t AS ({_TRAIN_ROWS_SQL}),
+c AS (SELECT count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg FROM t)
+SELECT track_id, genre, label FROM t, c
+WHERE label = 1 OR (label = 0 AND {sql_keyed_draw(_VECTOR_KEY_SQL, 42, "downsample_majority")}
+                    < CASE WHEN neg > 0 THEN least(1.0, 2.0 * pos / neg) ELSE 1.0 END)
+"""
+
+UPSAMPLE_MINORITY_SQL = f"""
+WITH t AS ({_TRAIN_ROWS_SQL}),
+c AS (SELECT *, CASE WHEN label = 0 THEN 1 WHEN label = 1 THEN
+        len(list_filter({[float(x) for x in binomial_cdf(20, 0.5)]!r}::DOUBLE[],
+                        lambda x: x <= {sql_keyed_draw(_VECTOR_KEY_SQL, 42, "upsample_minority")})) END AS copies
+      FROM t)
+SELECT track_id, genre, label, CAST(unnest(range(1, copies + 1)) AS INTEGER) AS copy FROM c WHERE copies > 0
+"""
+
 # --- preparation -------------------------------------------------------------
 
 
@@ -72,7 +187,7 @@ def landed_labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_vectors(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Labelled vectors with the exact per-class 80/20 ``split``, landed."""
     vectors = landed_labelled_vectors(spark, data_dir)
-    split = stratified_split_of(vectors, "label", VECTOR_KEY, 0.8, seed)
+    split = stratified_split_of(vectors, "label", VECTOR_KEY, 0.8, seed, VECTOR_TIEBREAK)
     return write_parquet(split, f"{run_folder(spark, 'stratified_split')}/split")
 
 
@@ -181,7 +296,7 @@ def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiclass_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Coded vectors with an exact per-code 80/20 split, landed."""
     coded = write_parquet(coded_vectors(spark, data_dir), f"{run_folder(spark, 'coded_vectors')}/vectors")
-    split = stratified_split_of(coded, "code", VECTOR_KEY, 0.8, seed)
+    split = stratified_split_of(coded, "code", VECTOR_KEY, 0.8, seed, VECTOR_TIEBREAK)
     return write_parquet(split, f"{run_folder(spark, 'multiclass_split')}/split")
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.draws import sql_keyed_draw, sql_row_key
 from cadenza.operators.activity import song_popularity, user_activity
 from cadenza.operators.limits import activity_core as core_of
 from cadenza.operators.limits import index_ids as index_of
@@ -131,6 +132,67 @@ SELECT u.user_id, t.position, t.song_id, p.user_id IS NOT NULL AS hit
 FROM users u CROSS JOIN top t LEFT JOIN played p ON p.user_id = u.user_id AND p.song_id = t.song_id
 """
 
+PRECISION_AT_K_SQL = f"""
+SELECT k, count(*) AS users,
+       avg(len(list_filter(list_slice(predicted, 1, k), lambda x: list_contains(actual, x))) / k) AS precision
+FROM ({RANKING_LISTS_SQL}) l GROUP BY k
+"""
+
+_HITS_SQL = f"""
+WITH e AS (SELECT user_id, k, actual, unnest(predicted) AS item, generate_subscripts(predicted, 1) AS i
+           FROM ({RANKING_LISTS_SQL}) l)
+SELECT user_id, k, actual, i, list_contains(actual, item) AS hit FROM e
+"""
+
+MEAN_AVERAGE_PRECISION_SQL = f"""
+WITH h AS ({_HITS_SQL}),
+c AS (SELECT *, sum(CASE WHEN hit THEN 1 ELSE 0 END) OVER (PARTITION BY user_id, k ORDER BY i) AS so_far FROM h),
+ap AS (SELECT user_id, k, sum(CASE WHEN hit THEN so_far / i ELSE 0 END) / len(list_distinct(any_value(actual))) AS ap
+       FROM c GROUP BY user_id, k)
+SELECT k, avg(ap) AS map FROM ap GROUP BY k
+"""
+
+NDCG_AT_K_SQL = f"""
+WITH h AS ({_HITS_SQL}),
+d AS (SELECT user_id, k, sum(CASE WHEN hit AND i <= k THEN 1 / log2(i + 1) ELSE 0 END) AS dcg,
+             len(list_distinct(any_value(actual))) AS n FROM h GROUP BY user_id, k)
+SELECT k, avg(CASE WHEN n = 0 THEN 0 ELSE
+              dcg / list_sum(list_transform(range(1, least(k, n) + 1), lambda x: 1 / log2(x + 1))) END) AS ndcg
+FROM d GROUP BY k
+"""
+
+_COPY_KEY_SQL = sql_row_key("user_id", "song_id", "plays", "copy")
+
+RANDOM_SPLIT_LISTENS_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY user_id, song_id, plays) AS copy FROM ({LIMIT_LISTENS_SQL}) l)
+SELECT user_id, song_id, plays,
+       CASE WHEN {sql_keyed_draw(_COPY_KEY_SQL, 42, "random_split")} < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM c
+"""
+
+REPAIR_COLD_USERS_SQL = f"""
+WITH h AS ({HOLDOUT_SPLIT_SQL}),
+flags AS (SELECT user_id, bool_or(split = 'train') AS has_train FROM h GROUP BY user_id),
+cold AS (SELECT h.* FROM h JOIN flags f ON h.user_id = f.user_id WHERE NOT f.has_train),
+warm AS (SELECT h.* FROM h JOIN flags f ON h.user_id = f.user_id WHERE f.has_train),
+c AS (SELECT *, row_number() OVER (PARTITION BY user_id, song_id, plays, split) AS copy FROM cold),
+k AS (SELECT *, {_COPY_KEY_SQL} AS k FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {sql_keyed_draw("k", 42, "repair_cold_users")}, k)
+              AS pos, count(*) OVER (PARTITION BY user_id) AS v FROM k)
+SELECT user_id, song_id, plays, CASE WHEN pos <= (7 * v + 9) // 10 - 1 THEN 'train' ELSE split END AS split FROM r
+UNION ALL
+SELECT user_id, song_id, plays, split FROM warm
+"""
+
+SPLIT_REPORT_SQL = f"""
+WITH r AS ({REPAIR_COLD_USERS_SQL}),
+flags AS (SELECT user_id, bool_or(split = 'train') AS has_train FROM r GROUP BY user_id),
+s AS (SELECT split, count(*) AS rows, CAST(sum(plays) AS BIGINT) AS plays,
+             count(*) FILTER (NOT has_train) AS cold_rows
+      FROM r JOIN flags USING (user_id) GROUP BY split)
+SELECT split, rows, plays, cold_rows, plays / sum(plays) OVER () AS play_share FROM s
+"""
+
 ACTIVITY_HISTOGRAM_SQL = """
 WITH a AS (SELECT user_id, count(*) AS v FROM listens GROUP BY user_id),
 b AS (SELECT min(v) AS lo, max(v) AS hi FROM a),
