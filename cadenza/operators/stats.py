@@ -63,7 +63,8 @@ def quantiles(
         accuracy = max(1, int(round(1.0 / rel_error)))
         approx = F.percentile_approx(x, inner, accuracy) if inner else F.array()
     else:
-        approx = F.array(*[F.percentile_disc(F.lit(p), x) for p in inner]) if inner else F.array()
+        exact = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)") for p in inner]
+        approx = F.array(*exact) if inner else F.array()
     stats = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), approx.alias("mid"))
     values = []
     k = 0
