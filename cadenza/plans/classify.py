@@ -9,6 +9,7 @@ rows.  The positive class is the 'Rap' genre.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,34 @@ from cadenza.sources.sinks import write_parquet
 
 SAMPLINGS = ("none", "downsample", "upsample")
 
+log = logging.getLogger("cadenza")
+
+
+def _class_counts(train: DataFrame) -> dict:
+    return {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def _fit_and_score(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Fit on training rows and score the test rows.
+
+    A classifier needs both classes; when training rows hold only one (or
+    none), no model can be learned and every test row is scored with the
+    training share of positives instead (0 when there are none).
+    """
+    counts = _class_counts(train)
+    if counts.get(0, 0) and counts.get(1, 0):
+        return score(fit(estimator, train), test)
+    total = sum(counts.values())
+    prior = counts.get(1, 0) / total if total else 0.0
+    log.warning("training rows hold classes %s only; scoring with the prior %.4f", sorted(counts), prior)
+    return test.select(
+        "track_id",
+        "genre",
+        "label",
+        F.lit(float(prior)).alias("probability"),
+        F.lit(1.0 if prior > 0.5 else 0.0).alias("prediction"),
+    )
+
 
 def _train_test(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
     split = split_vectors(spark, data_dir, seed)
@@ -76,29 +105,25 @@ def logistic_genre_classifier(
 ) -> DataFrame:
     """Logistic regression (100 iterations, no penalty) on optionally resampled training rows."""
     train, test = _train_test(spark, data_dir, seed)
-    model = fit(logistic(), _resampled(train, sampling, seed))
-    return score(model, test)
+    return _fit_and_score(logistic(), _resampled(train, sampling, seed), test)
 
 
 def weighted_logistic_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Logistic regression with row weights 1 for negatives and 10 for positives."""
     train, test = _train_test(spark, data_dir, seed)
-    model = fit(logistic(weight="weight"), weight_classes(train))
-    return score(model, test)
+    return _fit_and_score(logistic(weight="weight"), weight_classes(train), test)
 
 
 def forest_genre_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Random forest (20 trees, depth 5) on downsampled training rows."""
     train, test = _train_test(spark, data_dir, seed)
-    model = fit(forest(seed=seed), _resampled(train, "downsample", seed))
-    return score(model, test)
+    return _fit_and_score(forest(seed=seed), _resampled(train, "downsample", seed), test)
 
 
 def boosted_genre_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Gradient-boosted trees (20 rounds, depth 5, step 0.1) on downsampled training rows."""
     train, test = _train_test(spark, data_dir, seed)
-    model = fit(boosted_trees(seed=seed), _resampled(train, "downsample", seed))
-    return score(model, test)
+    return _fit_and_score(boosted_trees(seed=seed), _resampled(train, "downsample", seed), test)
 
 
 def compare_imbalance_strategies(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -120,7 +145,7 @@ def compare_imbalance_strategies(spark: SparkSession, data_dir: str, seed: int =
     ]
     rows = []
     for strategy, name, estimator, rows_in in runs:
-        scored = write_parquet(score(fit(estimator, rows_in), test), f"{base}/{strategy}-{name}")
+        scored = write_parquet(_fit_and_score(estimator, rows_in, test), f"{base}/{strategy}-{name}")
         rows.append(_evaluate(scored, strategy, name))
     out = rows[0]
     for row in rows[1:]:
@@ -180,6 +205,11 @@ def _tune(spark, data_dir, kind: str, seed: int, parallelism: int = 8):
         est = boosted_trees(seed=seed)
         grid = [{est.maxIter: p["max_iter"], est.maxDepth: p["max_depth"]} for p in BOOSTED_GRID]
         points = BOOSTED_GRID
+    counts = _class_counts(rows)
+    if not (counts.get(0, 0) and counts.get(1, 0)):
+        log.warning("training rows hold classes %s only; nothing to tune", sorted(counts))
+        table = [{**p, "mean_auroc": None, "chosen": i == 0} for i, p in enumerate(points)]
+        return table, None, test
     metrics, best = cross_validate(est, grid, rows, 5, seed, parallelism)
     chosen = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     table = [{**p, "mean_auroc": float(m), "chosen": i == chosen} for i, (p, m) in enumerate(zip(points, metrics))]
@@ -218,6 +248,8 @@ def best_model_report(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
         table, best, test = _tune(spark, data_dir, kind, seed)
         winner = next(r for r in table if r["chosen"])
         settings = {k: v for k, v in winner.items() if k not in ("mean_auroc", "chosen")}
+        if best is None:
+            continue
         scored = score(best, test)
         metrics = _evaluate(scored, "downsample", kind).select("precision", "recall", "auroc")
         coefficients = list(map(float, best.coefficients.toArray())) if kind == "logistic" else None
@@ -226,6 +258,11 @@ def best_model_report(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
             "model string, settings string, mean_auroc double, coefficients array<double>",
         )
         rows.append(combine_single_rows(info, metrics))
+    if not rows:
+        return spark.createDataFrame(
+            [], "model string, settings string, mean_auroc double, test_precision double, "
+            "test_recall double, test_auroc double, coefficients array<double>"
+        )
     out = rows[0]
     for row in rows[1:]:
         out = out.unionByName(row)
