@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.draws import keyed_draw, number_copies, row_key
-from cadenza.operators.joins import exclude_keys
+from cadenza.operators.joins import bounded, exclude_keys
 from cadenza.operators.ordering import random_positions
 
 
@@ -82,8 +82,9 @@ def cold_user_rows(split_df: DataFrame) -> DataFrame:
 
 
 def _user_has_train(split_df: DataFrame) -> DataFrame:
-    return split_df.groupBy("user_id").agg(
-        F.max((F.col("split") == "train").cast("int")).alias("_has_train")
+    """One row per user: 1 when the user has a training row, else 0 (size-checked for broadcast)."""
+    return bounded(
+        split_df.groupBy("user_id").agg(F.max((F.col("split") == "train").cast("int")).alias("_has_train"))
     )
 
 

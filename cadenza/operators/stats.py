@@ -130,22 +130,22 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             aggs.append(F.covar_samp(F.col(cols[i]), F.col(cols[j])).alias(f"cv{i}_{j}"))
     wide = complete.agg(*aggs)
 
-    def r(i: int, j: int):
-        sd_i, sd_j = F.col(f"sd{i}"), F.col(f"sd{j}")
-        degenerate = sd_i.isNull() | sd_j.isNull() | (sd_i == 0) | (sd_j == 0)
-        if i == j:
-            value = F.lit(1.0)
-        else:
-            a, b = min(i, j), max(i, j)
-            value = F.col(f"cv{a}_{b}") / (sd_i * sd_j)
-        return F.when(degenerate, F.lit(_NAN)).otherwise(value)
-
-    pairs = [
-        F.struct(F.lit(cols[i]).alias("feature_a"), F.lit(cols[j]).alias("feature_b"), r(i, j).alias("r"))
+    def r(i: int, j: int) -> str:
+        degenerate = f"sd{i} IS NULL OR sd{j} IS NULL OR sd{i} = 0 OR sd{j} = 0"
+        a, b = min(i, j), max(i, j)
+        value = "1.0D" if i == j else f"cv{a}_{b} / (sd{i} * sd{j})"
+        return f"CASE WHEN {degenerate} THEN double('NaN') ELSE {value} END"
+
+    def quoted(name: str) -> str:
+        return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    # The 100-odd output rows are one SQL expression, built in a single call.
+    pairs = ", ".join(
+        f"named_struct('feature_a', {quoted(cols[i])}, 'feature_b', {quoted(cols[j])}, 'r', {r(i, j)})"
         for i in range(n)
         for j in range(n)
-    ]
-    return wide.select(F.inline(F.array(*pairs)))
+    )
+    return wide.selectExpr(f"inline(array({pairs}))")
 
 
 def correlated_pairs(
