@@ -21,6 +21,7 @@ from cadenza.sources.attributes import attribute_catalog as catalog_of
 from cadenza.sources.attributes import attribute_types as types_of
 from cadenza.sources.features import feature_columns, load_feature_family as load_family
 from cadenza.sources.inventory import dataset_inventory as inventory_of
+from cadenza.sources.inventory import file_row_counts
 from cadenza.sources.schemas import SONG_METADATA, check_schema
 from cadenza.sources.sinks import write_parquet
 
@@ -91,6 +92,11 @@ LOAD_SONG_METADATA_SQL = "SELECT * FROM song_meta"
 
 DATASET_ROWS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS dataset, count(*) AS rows FROM {t}" for t in MUSIC_TABLES)
 
+# Per-file rows of the tables as stored in the folder (one file per table there).
+PART_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS dataset, '{t}.parquet' AS file, count(*) AS rows FROM {t}" for t in MUSIC_TABLES
+)
+
 # --- jobs --------------------------------------------------------------------
 
 
@@ -133,6 +139,11 @@ def dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory_of(spark, {t: table_path(data_dir, t) for t in MUSIC_TABLES})
 
 
+def part_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored data file of every music table."""
+    return file_row_counts(spark, {t: table_path(data_dir, t) for t in MUSIC_TABLES})
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each audio feature."""
     family = load_feature_family(spark, data_dir)

@@ -52,3 +52,23 @@ def dataset_inventory(spark: SparkSession, paths: Mapping[str, str], fmt: str =
     return combined.groupBy("dataset").agg(
         F.max("files").alias("files"), F.max("bytes").alias("bytes"), F.max("rows").alias("rows")
     )
+
+
+def file_row_counts(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> DataFrame:
+    """One row per stored data file: ``dataset, file, rows``.
+
+    Rows are counted per file from the file-metadata column, so a table split
+    into many parts can be checked part by part against its table-level count.
+    """
+    parts = [
+        spark.read.format(fmt)
+        .load(path)
+        .select(F.lit(name).alias("dataset"), F.col("_metadata.file_name").alias("file"))
+        .groupBy("dataset", "file")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        for name, path in paths.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -30,6 +30,7 @@ CASES = [
     (catalog.attribute_types, catalog.ATTRIBUTE_TYPES_SQL),
     (catalog.load_feature_family, catalog.LOAD_FEATURE_FAMILY_SQL),
     (catalog.load_song_metadata, catalog.LOAD_SONG_METADATA_SQL),
+    (catalog.part_row_counts, catalog.PART_ROW_COUNTS_SQL),
     (catalog.describe_features, catalog.DESCRIBE_FEATURES_SQL),
     (catalog.feature_correlations, catalog.FEATURE_CORRELATIONS_SQL),
     (catalog.correlated_feature_pairs, catalog.CORRELATED_FEATURE_PAIRS_SQL),
@@ -78,3 +79,8 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_inventory_rows_match_sql(spark, small_dir):
+    inventory = catalog.dataset_inventory(spark, small_dir).select("dataset", "rows")
+    assert_same_rows(inventory, small_dir, catalog.DATASET_ROWS_SQL)
