@@ -187,7 +187,7 @@ FOREST_GRID = [{"num_trees": t, "max_depth": d} for t in (10, 20, 30) for d in (
 BOOSTED_GRID = [{"max_iter": r, "max_depth": d} for r in (10, 20, 50) for d in (3, 5, 10)]
 
 
-def _tune(spark, data_dir, kind: str, seed: int, parallelism: int = 8):
+def _tune(spark, data_dir, kind: str, seed: int, parallelism: int = 4):
     train, test = _train_test(spark, data_dir, seed)
     rows = _resampled(train, "downsample", seed)
     if kind == "logistic":
@@ -213,7 +213,12 @@ def _tune(spark, data_dir, kind: str, seed: int, parallelism: int = 8):
     metrics, best = cross_validate(est, grid, rows, 5, seed, parallelism)
     chosen = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     table = [{**p, "mean_auroc": float(m), "chosen": i == chosen} for i, (p, m) in enumerate(zip(points, metrics))]
-    return table, best, test
+    # The cross-validator refits the chosen setting on all training rows; its
+    # test scores are landed next to the run so the choice can be audited.
+    scored = write_parquet(score(best, test), f"{run_folder(spark, 'tune_' + kind)}/test_scores")
+    test_auroc = auroc(scored, "label", "probability").first()["auroc"]
+    log.info("tuned %s: chosen %s, test AUROC %s", kind, points[chosen], test_auroc)
+    return table, best, scored
 
 
 def _grid_frame(spark: SparkSession, table, schema: str) -> DataFrame:
@@ -245,13 +250,12 @@ def best_model_report(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     """Winning settings, cross-validated and test scores, and logistic coefficients per tuned model."""
     rows = []
     for kind in ("logistic", "forest", "boosted_trees"):
-        table, best, test = _tune(spark, data_dir, kind, seed)
+        table, best, scored_test = _tune(spark, data_dir, kind, seed)
         winner = next(r for r in table if r["chosen"])
         settings = {k: v for k, v in winner.items() if k not in ("mean_auroc", "chosen")}
         if best is None:
             continue
-        scored = score(best, test)
-        metrics = _evaluate(scored, "downsample", kind).select("precision", "recall", "auroc")
+        metrics = _evaluate(scored_test, "downsample", kind).select("precision", "recall", "auroc")
         coefficients = list(map(float, best.coefficients.toArray())) if kind == "logistic" else None
         info = spark.createDataFrame(
             [(kind, json.dumps(settings, sort_keys=True), winner["mean_auroc"], coefficients)],

@@ -126,6 +126,23 @@ def test_recommender_beats_popularity(spark, mid):
     assert set(ours) == {5, 10} and all(ours[k] > base[k] for k in ours)
 
 
+def test_train_pairs_score_above_unplayed_pairs(spark, mid):
+    from cadenza.operators.recommend import score_pairs
+
+    split_df = recommender.repaired_holdout(spark, mid)
+    codes = recommender.id_codes(recommender.limited_rows(spark, mid))
+    model, coded = recommender._trained_model(split_df, codes, 42)
+    train = coded.where("split = 'train'")
+    played = score_pairs(model, train).agg(F.avg("prediction")).first()[0]
+    users = train.select("user_code").distinct()
+    sample = [r.song_code for r in train.select("song_code").distinct().orderBy(F.rand(5)).limit(50).collect()]
+    # Random user-song pairs: each training user paired with the same 50 random songs.
+    pairs = users.withColumn("song_code", F.explode(F.array(*[F.lit(c) for c in sample])))
+    unplayed = pairs.join(train.select("user_code", "song_code"), ["user_code", "song_code"], "left_anti")
+    other = score_pairs(model, unplayed).agg(F.avg("prediction")).first()[0]
+    assert played > other
+
+
 def test_activity_quantiles_within_rank_error(spark, mid):
     import duckdb
 
