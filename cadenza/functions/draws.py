@@ -37,18 +37,44 @@ def keyed_draw(key: Column, seed: int, purpose: str) -> Column:
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / F.lit(_TWO_52)
 
 
+# Copies of one row generated by a single task; beyond this, copies are
+# produced in chunks that are spread over tasks.
+COPIES_PER_TASK = 100_000
+
+
+def expand_copies(df: DataFrame, copies: str, name: str = "copy_no", chunk: int = COPIES_PER_TASK) -> DataFrame:
+    """Repeat each row ``copies`` times, numbering its copies 1..copies in ``name``.
+
+    Rows with at most ``chunk`` copies are expanded in place.  A row with
+    more copies is first cut into chunk ranges, the ranges are spread over
+    tasks by a shuffle, and each task expands only its ranges, so a single row
+    asking for a very large number of copies never lands in one task.
+    """
+    n = F.col(copies).cast("long")
+    few = df.where(n <= chunk).withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), n)))
+    many = df.where(n > chunk).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / F.lit(chunk)).cast("long") - 1))
+    )
+    many = many.repartition("_chunk", *[c for c in df.columns if c != copies]).withColumn(
+        name,
+        F.explode(
+            F.sequence(F.col("_chunk") * chunk + 1, F.least((F.col("_chunk") + 1) * chunk, n))
+        ),
+    ).drop("_chunk")
+    out = few.unionByName(many)
+    return out.withColumn(name, F.col(name).cast("int"))
+
+
 def number_copies(df: DataFrame, cols: Sequence[str], name: str = "copy_no") -> DataFrame:
     """Number exact repeats of a row 1, 2, ... so each copy has its own key.
 
     Rows equal in ``cols`` are indistinguishable, so which copy gets which
     number does not matter; the multiset of (row, number) pairs is fixed by the
     data alone.  Implemented as a grouped count (with map-side combining) and
-    an ``explode``, so no group is ever sorted.
+    ``expand_copies``, so no group of copies is sorted or expanded in one task.
     """
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return counted.select(
-        *cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(name)
-    )
+    return expand_copies(counted, "_copies", name).drop("_copies")
 
 
 def _cdf_until(pmf_terms: list[float], tail: float = 1e-15) -> list[float]:
@@ -79,6 +105,31 @@ def poisson_cdf(rate: float) -> list[float]:
     return _cdf_until([math.exp(t) for t in log_terms])
 
 
+# Largest Poisson rate sampled from one cumulative table; larger rates are
+# drawn as a sum of independent pieces of at most this rate.
+POISSON_PIECE_RATE = 400.0
+
+
+def poisson_copies(key: Column, rate: float, seed: int, purpose: str) -> Column:
+    """A Poisson(rate) draw per row, fixed by (seed, purpose, key).
+
+    Small rates invert one cumulative table.  A larger rate is split into k
+    pieces of rate/k, each drawn from its own keyed draw, and summed: the sum
+    of independent Poisson variables is Poisson with the summed rate, so the
+    result is exact while every table stays short.
+    """
+    pieces = max(1, math.ceil(rate / POISSON_PIECE_RATE))
+    cdf = F.array(*[F.lit(v) for v in poisson_cdf(rate / pieces)])
+    if pieces == 1:
+        return copies_from_cdf(keyed_draw(key, seed, purpose), cdf)
+
+    def piece(acc: Column, p: Column) -> Column:
+        draw = keyed_draw(F.concat(key, F.lit("#"), p.cast("string")), seed, purpose)
+        return acc + copies_from_cdf(draw, cdf).cast("long")
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(pieces - 1)), F.lit(0).cast("long"), piece)
+
+
 def copies_from_cdf(draw: Column, cdf: Column) -> Column:
     """Inverse-CDF sample: the smallest c with draw < cdf[c] (0-based).
 

@@ -14,7 +14,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.draws import binomial_cdf, copies_from_cdf, keyed_draw, poisson_cdf, row_key
+from cadenza.functions.draws import (
+    binomial_cdf,
+    copies_from_cdf,
+    expand_copies,
+    keyed_draw,
+    poisson_copies,
+    row_key,
+)
 
 
 def _class_counts(df: DataFrame, label: str) -> dict:
@@ -52,7 +59,7 @@ def upsample_minority(
     draw = keyed_draw(row_key(*key), seed, "upsample_minority")
     copies = F.when(F.col(label) == 0, F.lit(1)).when(F.col(label) == 1, copies_from_cdf(draw, cdf))
     counted = df.withColumn("_copies", copies).where(F.col("_copies") > 0)
-    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
+    return expand_copies(counted, "_copies", "copy").drop("_copies")
 
 
 def rebalance_rates(counts: Mapping[object, int], target: float | None = None) -> dict:
@@ -78,16 +85,16 @@ def rebalance_classes(
     """
     if rates is None:
         rates = rebalance_rates(_class_counts(df, label), target)
-    draw = keyed_draw(row_key(*key), seed, "rebalance_classes")
-    copies = F.lit(0)
+    key_col = row_key(*key)
+    draw = keyed_draw(key_col, seed, "rebalance_classes")
+    copies = F.lit(0).cast("long")
     for cls, rate in rates.items():
         if rate > 1.0:
-            cdf = F.array(*[F.lit(v) for v in poisson_cdf(rate)])
-            n = copies_from_cdf(draw, cdf)
+            n = poisson_copies(key_col, rate, seed, "rebalance_classes").cast("long")
         elif rate < 1.0:
-            n = F.when(draw < F.lit(rate), F.lit(1)).otherwise(F.lit(0))
+            n = F.when(draw < F.lit(rate), F.lit(1)).otherwise(F.lit(0)).cast("long")
         else:
-            n = F.lit(1)
+            n = F.lit(1).cast("long")
         copies = F.when(F.col(label) == F.lit(cls), n).otherwise(copies)
     counted = df.withColumn("_copies", copies).where(F.col("_copies") > 0)
-    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
+    return expand_copies(counted, "_copies", "copy").drop("_copies")

@@ -353,3 +353,45 @@ def test_row_key_separates_nulls(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", "")], "x string, y string")
     keys = [r.k for r in df.select(row_key("x", "y").alias("k")).collect()]
     assert len(set(keys)) == 3
+
+
+# --- large copy counts -----------------------------------------------------------------
+
+
+def test_expand_copies_spreads_large_counts(spark):
+    from cadenza.functions.draws import expand_copies
+
+    df = spark.createDataFrame([("a", 25), ("b", 3), ("c", 10)], "k string, n long")
+    out = expand_copies(df, "n", "copy", chunk=10).collect()
+    got = Counter((r.k, r.copy) for r in out)
+    want = Counter([("a", i) for i in range(1, 26)] + [("b", i) for i in range(1, 4)] + [("c", i) for i in range(1, 11)])
+    assert got == want
+
+
+def test_number_copies_of_a_heavily_repeated_row(spark):
+    from cadenza.functions.draws import number_copies
+
+    rows = [("u", "s", 1)] * 2500 + [("v", "t", None)] * 2
+    df = spark.createDataFrame(rows, "user_id string, song_id string, plays int")
+    out = number_copies(df, df.columns, "copy").collect()
+    assert sorted(r.copy for r in out if r.user_id == "u") == list(range(1, 2501))
+    assert sorted(r.copy for r in out if r.user_id == "v") == [1, 2]
+
+
+def test_poisson_pieces_keep_mean_and_variance(spark):
+    from cadenza.functions.draws import poisson_copies
+
+    df = spark.range(3000).select(F.col("id").cast("string").alias("k"))
+    rate = 1000.0
+    values = [r.c for r in df.select(poisson_copies(F.col("k"), rate, 3, "test").alias("c")).collect()]
+    mean = sum(values) / len(values)
+    var = sum((v - mean) ** 2 for v in values) / (len(values) - 1)
+    assert abs(mean - rate) < 5 * math.sqrt(rate / len(values))
+    assert 0.85 * rate < var < 1.15 * rate
+
+
+def test_rebalance_one_row_class_with_large_rate(spark):
+    df = labelled(spark, {1: 1, 2: 50})
+    out = rebalance_classes(df, ["track_id", "genre"], "label", rates={1: 5000.0, 2: 1.0}, seed=1)
+    counts = Counter(r.label for r in out.collect())
+    assert abs(counts[1] - 5000) <= 5 * math.sqrt(5000) + 1 and counts[2] == 50
