@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.draws import sql_keyed_draw, sql_row_key
 from cadenza.operators.activity import song_popularity, user_activity
+from cadenza.operators.joins import bounded
 from cadenza.operators.limits import activity_core as core_of
 from cadenza.operators.limits import index_ids as index_of
 from cadenza.operators.limits import limit_listens as limit_of
@@ -286,7 +287,7 @@ def _popularity_lists(split_df: DataFrame) -> DataFrame:
     score = train.select("user_id", "song_id").distinct().groupBy("song_id").agg(
         F.count(F.lit(1)).alias("score")
     )
-    candidates = test.select("user_id", "song_id").distinct().join(score, "song_id", "inner")
+    candidates = test.select("user_id", "song_id").distinct().join(bounded(score), "song_id", "inner")
     return top_k_lists(candidates, "score", RANK_DEPTHS, name="predicted")
 
 
