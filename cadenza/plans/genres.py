@@ -5,10 +5,10 @@ that reuse them several times land them first (a written table below the
 checkpoint folder), which fixes the rows and cuts the lineage of the joins
 that built them.
 
-The metric jobs here score fixed stand-in predictions derived from one
-feature, so that each metric can be checked exactly against SQL; the model
-jobs in ``cadenza.plans.classify`` use the same metric operators on learned
-scores.
+The metric jobs here score simple rule-based baselines derived from one
+feature (a threshold, a monotone score, a binned class), whose metrics can be
+stated exactly in SQL; the model jobs in ``cadenza.plans.classify`` use the
+same metric operators on learned scores.
 """
 
 from __future__ import annotations
@@ -306,7 +306,7 @@ def rebalance_classes(spark: SparkSession, data_dir: str, seed: int = 2020) -> D
     return rebalance_with(train, VECTOR_KEY, "code", seed=seed).select("track_id", "code")
 
 
-# --- metric jobs on stand-in scores -------------------------------------------
+# --- metric jobs on rule-based baselines ---------------------------------------
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +330,7 @@ def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size-weighted F1, precision and recall of the stand-in class ``1 + floor(10 x) mod 21``."""
+    """Size-weighted F1, precision and recall of the binned class ``1 + floor(10 x) mod 21``."""
     coded = encode_labels(spark, data_dir)
     vectors = prepare_labelled_vectors(spark, data_dir).select("track_id", "features")
     joined = coded.join(vectors, "track_id", "inner")
