@@ -77,9 +77,11 @@ def random_positions(
         "_rn", F.row_number().over(in_bucket.orderBy(F.col(draw), *[F.col(c) for c in tiebreak]))
     ).withColumn("_bucket_count", F.count(F.lit(1)).over(in_bucket))
     out = numbered.join(bounded(offsets), [*group, "_bucket"], "left")
-    return out.withColumn(position, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rn")).cast("long")) \
-        .withColumn(size, F.coalesce(F.col("_hot_rows"), F.col("_bucket_count")).cast("long")) \
+    return (
+        out.withColumn(position, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rn")).cast("long"))
+        .withColumn(size, F.coalesce(F.col("_hot_rows"), F.col("_bucket_count")).cast("long"))
         .drop("_hot_rows", "_buckets", "_bucket", "_rn", "_bucket_count", "_offset")
+    )
 
 
 def _sorted_with_partition_index(df: DataFrame, order: Sequence[Column]) -> DataFrame:

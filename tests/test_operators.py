@@ -395,3 +395,24 @@ def test_rebalance_one_row_class_with_large_rate(spark):
     out = rebalance_classes(df, ["track_id", "genre"], "label", rates={1: 5000.0, 2: 1.0}, seed=1)
     counts = Counter(r.label for r in out.collect())
     assert abs(counts[1] - 5000) <= 5 * math.sqrt(5000) + 1 and counts[2] == 50
+
+
+# --- columns and rows ------------------------------------------------------------------
+
+
+def test_column_helpers(spark):
+    from cadenza.operators.columns import append_rows, rename_features, select_features, sort_rows
+
+    df = spark.createDataFrame(
+        [(1.0, 2.0, 3.0, "T1")], "moments_sd_1 double, moments_mean_1 double, other double, track_id string"
+    )
+    assert select_features(df, prefix="moments_").columns == ["track_id", "moments_sd_1", "moments_mean_1"]
+    assert select_features(df, drop=["other"]).columns == ["track_id", "moments_sd_1", "moments_mean_1"]
+    assert select_features(df, keep=["other"]).columns == ["track_id", "other"]
+    raw = spark.createDataFrame([(1.0, 2.0, "'TR1'")], "a double, b double, c string")
+    assert rename_features(raw).columns == ["feature_0000", "feature_0001", "track_id"]
+    both = append_rows(df, df.select(*reversed(df.columns)))
+    assert both.count() == 2 and both.columns == df.columns
+    rows = spark.createDataFrame([("u", 1, 0.5), ("u", 2, 0.9), ("a", 2, None)], "user_id string, song int, score double")
+    ordered = [tuple(r) for r in sort_rows(rows, [("user_id", True), ("score", False)]).collect()]
+    assert ordered == [("a", 2, None), ("u", 2, 0.9), ("u", 1, 0.5)]
