@@ -51,11 +51,19 @@ def stratified_split(
     )
 
 
-def random_split(df: DataFrame, train: float = 0.7, seed: int = 42) -> DataFrame:
+def random_split(
+    df: DataFrame, train: float = 0.7, seed: int = 42, row_id: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``split``: each row is 'train' independently with probability ``train``.
 
-    Exact repeats are numbered first so that each copy draws on its own.
+    With ``row_id`` (columns that identify each row, such as its stored file
+    and position) every row draws on its id and nothing is shuffled.
+    Without it, exact repeats are numbered by a grouped count over all
+    columns so that each copy still draws on its own.
     """
+    if row_id:
+        draw = keyed_draw(row_key(*row_id), seed, "random_split")
+        return df.withColumn("split", F.when(draw < F.lit(train), "train").otherwise("test"))
     cols = df.columns
     copies = number_copies(df, cols, "_copy")
     draw = keyed_draw(row_key(*cols, "_copy"), seed, "random_split")

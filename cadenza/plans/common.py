@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.operators.cleaning import clean_genre_labels, clean_listens, unresolved_mismatches
 from cadenza.session import read_table, table_path
@@ -38,9 +39,26 @@ MUSIC_TABLES = (
 )
 
 
-def load_listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play-count triplets read with the fixed three-column schema."""
-    return spark.read.schema(LISTENS).parquet(table_path(data_dir, "listens"))
+# Columns that identify a listening row by where it is stored: a hash of its
+# file's path and its position within that file.
+SOURCE_ROW = ("_src_file", "_src_row")
+
+
+def load_listens(spark: SparkSession, data_dir: str, with_row_ids: bool = False) -> DataFrame:
+    """Play-count triplets read with the fixed three-column schema.
+
+    With ``with_row_ids`` the ``SOURCE_ROW`` columns are added from the file
+    metadata.  They tell exact repeats apart without a shuffle and do not
+    depend on how the files are split into tasks.
+    """
+    listens = spark.read.schema(LISTENS).parquet(table_path(data_dir, "listens"))
+    if not with_row_ids:
+        return listens
+    return listens.select(
+        "*",
+        F.xxhash64(F.col("_metadata.file_path")).alias(SOURCE_ROW[0]),
+        F.col("_metadata.row_index").alias(SOURCE_ROW[1]),
+    )
 
 
 def load_checked(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
@@ -76,9 +94,9 @@ def load_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return unresolved_mismatches(load_mismatches(spark, data_dir), load_accepted(spark, data_dir))
 
 
-def load_clean_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_clean_listens(spark: SparkSession, data_dir: str, with_row_ids: bool = False) -> DataFrame:
     """Listening rows without plays of songs in unresolved mismatches (not landed)."""
-    return clean_listens(load_listens(spark, data_dir), load_unresolved(spark, data_dir))
+    return clean_listens(load_listens(spark, data_dir, with_row_ids), load_unresolved(spark, data_dir))
 
 
 def load_clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,8 @@ from cadenza.operators.splits import (
     split_report as split_report_of,
 )
 from cadenza.operators.stats import histogram, quantiles
-from cadenza.plans.common import load_clean_listens, load_listens
+from cadenza.plans.common import SOURCE_ROW, load_clean_listens, load_listens
 from cadenza.plans.listening import CLEAN_LISTENS_SQL
-from cadenza.plans.listening import clean_listens as land_clean_listens
 from cadenza.session import run_folder
 from cadenza.sources.sinks import parquet_roundtrip, write_parquet
 
@@ -164,13 +163,6 @@ FROM d GROUP BY k
 
 _COPY_KEY_SQL = sql_row_key("user_id", "song_id", "plays", "copy")
 
-RANDOM_SPLIT_LISTENS_SQL = f"""
-WITH c AS (SELECT *, row_number() OVER (PARTITION BY user_id, song_id, plays) AS copy FROM ({LIMIT_LISTENS_SQL}) l)
-SELECT user_id, song_id, plays,
-       CASE WHEN {sql_keyed_draw(_COPY_KEY_SQL, 42, "random_split")} < 0.7 THEN 'train' ELSE 'test' END AS split
-FROM c
-"""
-
 REPAIR_COLD_USERS_SQL = f"""
 WITH h AS ({HOLDOUT_SPLIT_SQL}),
 flags AS (SELECT user_id, bool_or(split = 'train') AS has_train FROM h GROUP BY user_id),
@@ -209,15 +201,18 @@ FROM bins CROSS JOIN b LEFT JOIN counted ON counted.bin = bins.bin
 # --- preparation -------------------------------------------------------------
 
 
+LISTEN_COLUMNS = ("user_id", "song_id", "plays")
+
+
 def limited_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean listens limited to active users and songs, landed."""
-    limited = limit_of(load_clean_listens(spark, data_dir))
+    """Clean listens limited to active users and songs, landed with their source row ids."""
+    limited = limit_of(load_clean_listens(spark, data_dir, with_row_ids=True))
     return write_parquet(limited, f"{run_folder(spark, 'limit_listens')}/listens")
 
 
 def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Limited rows with the deterministic hold-out ``split``."""
-    return holdout_of(limited_rows(spark, data_dir))
+    return holdout_of(limited_rows(spark, data_dir).select(*LISTEN_COLUMNS))
 
 
 def repaired_holdout(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -237,7 +232,7 @@ def id_codes(limited: DataFrame) -> DataFrame:
 
 def limit_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listens of users with more than 20 rows, then of songs with more than 5."""
-    return limited_rows(spark, data_dir)
+    return limited_rows(spark, data_dir).select(*LISTEN_COLUMNS)
 
 
 def activity_core(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +246,13 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split_listens(spark: SparkSession, data_dir: str, train: float = 0.7, seed: int = 42) -> DataFrame:
-    """Seeded independent 70/30 split of the limited rows."""
-    return random_split(limited_rows(spark, data_dir), train, seed)
+    """Seeded independent 70/30 split of the limited rows.
+
+    Each row draws on its source file and position, so exact repeats draw
+    independently and no shuffle is needed.
+    """
+    split = random_split(limited_rows(spark, data_dir), train, seed, row_id=SOURCE_ROW)
+    return split.select(*LISTEN_COLUMNS, "split")
 
 
 def cold_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,12 +426,13 @@ def implicit_recommender_evaluation(spark: SparkSession, data_dir: str, seed: in
     the per-user ranking lists to Parquet and scores them after reading back.
     """
     base = run_folder(spark, "recommender_evaluation")
-    clean = land_clean_listens(spark, data_dir, f"{base}/clean")
+    clean = write_parquet(load_clean_listens(spark, data_dir, with_row_ids=True), f"{base}/clean")
     limited = write_parquet(limit_of(clean), f"{base}/limited")
     codes = write_parquet(
         index_of(limited, "user_id", "user").unionByName(index_of(limited, "song_id", "song")), f"{base}/codes"
     )
-    split_df = write_parquet(repair_of(random_split(limited, 0.7, seed), 0.7, seed), f"{base}/split")
+    split = random_split(limited, 0.7, seed, row_id=SOURCE_ROW).select(*LISTEN_COLUMNS, "split")
+    split_df = write_parquet(repair_of(split, 0.7, seed), f"{base}/split")
     model, coded = _trained_model(split_df, codes, seed)
     scored = write_parquet(_scored_test(model, coded), f"{base}/scored")
     predicted = top_k_lists(scored, "prediction", RANK_DEPTHS, name="predicted")

@@ -52,7 +52,6 @@ CASES = [
     (genres.multiclass_metrics, genres.MULTICLASS_METRICS_SQL),
     (recommender.limit_listens, recommender.LIMIT_LISTENS_SQL),
     (recommender.holdout_split, recommender.HOLDOUT_SPLIT_SQL),
-    (recommender.random_split_listens, recommender.RANDOM_SPLIT_LISTENS_SQL),
     (recommender.cold_user_rows, recommender.COLD_USER_ROWS_SQL),
     (recommender.repair_cold_users, recommender.REPAIR_COLD_USERS_SQL),
     (recommender.split_report, recommender.SPLIT_REPORT_SQL),
