@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,12 +127,15 @@ def boosted_genre_classifier(spark: SparkSession, data_dir: str, seed: int = 42)
     return _fit_and_score(boosted_trees(seed=seed), _resampled(train, "downsample", seed), test)
 
 
-def compare_imbalance_strategies(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def compare_imbalance_strategies(
+    spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int = 3
+) -> DataFrame:
     """One metrics row per imbalance strategy and model, all on the same test rows.
 
     Logistic regression under no resampling, downsampling (2:1), upsampling
     (about 10x) and class weights (1:10); random forest and boosted trees on
-    the downsampled rows.
+    the downsampled rows.  The six fits are independent, so up to
+    ``parallelism`` of them are submitted to Spark at once.
     """
     train, test = _train_test(spark, data_dir, seed)
     base = run_folder(spark, "compare_imbalance_strategies")
@@ -143,10 +147,13 @@ def compare_imbalance_strategies(spark: SparkSession, data_dir: str, seed: int =
         ("downsample", "forest", forest(seed=seed), _resampled(train, "downsample", seed)),
         ("downsample", "boosted_trees", boosted_trees(seed=seed), _resampled(train, "downsample", seed)),
     ]
-    rows = []
-    for strategy, name, estimator, rows_in in runs:
+    def run(item) -> DataFrame:
+        strategy, name, estimator, rows_in = item
         scored = write_parquet(_fit_and_score(estimator, rows_in, test), f"{base}/{strategy}-{name}")
-        rows.append(_evaluate(scored, strategy, name))
+        return _evaluate(scored, strategy, name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(run, runs))
     out = rows[0]
     for row in rows[1:]:
         out = out.unionByName(row)
