@@ -255,9 +255,12 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
 def best_model_report(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Winning settings, cross-validated and test scores, and logistic coefficients per tuned model."""
+    kinds = ("logistic", "forest", "boosted_trees")
+    # The three tunings are independent; run them side by side.
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        tuned = list(pool.map(lambda kind: _tune(spark, data_dir, kind, seed), kinds))
     rows = []
-    for kind in ("logistic", "forest", "boosted_trees"):
-        table, best, scored_test = _tune(spark, data_dir, kind, seed)
+    for kind, (table, best, scored_test) in zip(kinds, tuned):
         winner = next(r for r in table if r["chosen"])
         settings = {k: v for k, v in winner.items() if k not in ("mean_auroc", "chosen")}
         if best is None:
