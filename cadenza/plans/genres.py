@@ -285,12 +285,15 @@ def upsample_minority(
 
 
 def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled vectors with their genre's class code (unmapped genres drop out)."""
-    vectors = prepare_labelled_vectors(spark, data_dir)
-    codes = load_genre_codes(spark, data_dir)
-    return vectors.join(F.broadcast(codes), "genre", "inner").select(
-        "track_id", "genre", "features", "label", "code"
-    )
+    """Coded label rows with the features of their track: ``track_id, genre, features, code``.
+
+    Each row of the coded labels (repeats kept; unmapped genres dropped) takes
+    the features of its track from the labelled vectors, so only tracks with
+    clean labels and complete features take part.
+    """
+    coded = encode_labels(spark, data_dir)
+    vectors = prepare_labelled_vectors(spark, data_dir).select("track_id", "features")
+    return coded.join(vectors, "track_id", "inner").select("track_id", "genre", "features", "code")
 
 
 def multiclass_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -331,8 +334,6 @@ def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size-weighted F1, precision and recall of the binned class ``1 + floor(10 x) mod 21``."""
-    coded = encode_labels(spark, data_dir)
-    vectors = prepare_labelled_vectors(spark, data_dir).select("track_id", "features")
-    joined = coded.join(vectors, "track_id", "inner")
+    joined = coded_vectors(spark, data_dir)
     guess = (F.pmod(F.floor(F.col("features")[5] * 10), F.lit(21)) + 1).cast("int")
     return multiclass_metrics_of(joined.withColumn("prediction", guess), "code", "prediction")
