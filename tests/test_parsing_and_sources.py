@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -150,3 +151,54 @@ def test_inventory_counts_files_bytes_rows(spark, scratch_dir):
     assert row.files == len(files) == 2
     assert row.bytes == sum(os.path.getsize(os.path.join(path, p)) for p in files)
     assert row.rows == 10
+
+
+# --- round trips of the real tables through their raw formats ----------------------------
+
+
+def _rows(df):
+    def norm(v):
+        if isinstance(v, float) and v != v:
+            return "NaN"
+        return v
+
+    return Counter(tuple(norm(v) for v in r) for r in df.collect())
+
+
+def test_listens_round_trip_through_gzip_tsv(spark, mid_dir, scratch_dir):
+    from cadenza.plans.common import load_listens
+
+    listens = load_listens(spark, mid_dir)
+    path = os.path.join(scratch_dir, "listens_tsv")
+    listens.write.option("sep", "\t").option("compression", "gzip").csv(path)
+    assert _rows(read_interactions(spark, path)) == _rows(listens)
+
+
+def test_feature_family_round_trip_through_headerless_csv(spark, mid_dir, scratch_dir):
+    from cadenza.plans.catalog import load_feature_family
+    from cadenza.plans.common import load_attribute_lines
+    from cadenza.session import read_table
+    from cadenza.sources.features import read_feature_csv
+
+    stored = read_table(spark, mid_dir, "track_features")
+    path = os.path.join(scratch_dir, "moments_csv")
+    stored.write.option("compression", "gzip").csv(path)
+    catalog = attribute_catalog(load_attribute_lines(spark, mid_dir))
+    assert _rows(read_feature_csv(spark, path, catalog, "moments")) == _rows(load_feature_family(spark, mid_dir))
+
+
+def test_metadata_round_trip_through_quoted_csv(spark, mid_dir, scratch_dir):
+    from cadenza.session import read_table
+
+    meta = read_table(spark, mid_dir, "song_meta")
+    path = os.path.join(scratch_dir, "meta_csv")
+    (
+        meta.write.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("compression", "gzip")
+        .csv(path)
+    )
+    assert _rows(read_metadata_csv(spark, path)) == _rows(meta)
