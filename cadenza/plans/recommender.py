@@ -408,6 +408,13 @@ def recommend_for_users(
     return recommend_with(model, codes, chosen, n, exclude_seen, train)
 
 
+def recommend_unseen_for_users(
+    spark: SparkSession, data_dir: str, users: Sequence[str] | None = None, n: int = 5, seed: int = 42
+) -> DataFrame:
+    """Top ``n`` catalogue songs per listener that are not among the listener's training songs."""
+    return recommend_for_users(spark, data_dir, users, n, exclude_seen=True, seed=seed)
+
+
 def recommendation_hits(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Each model recommendation flagged by whether the user played it in test."""
     limited = limited_rows(spark, data_dir)

@@ -159,3 +159,17 @@ def test_activity_quantiles_within_rank_error(spark, mid):
         hi = n - ordered[::-1].index(row.value)
         target = max(math.ceil(row.p * n), 1)
         assert lo - 0.05 * n <= target <= hi + 0.05 * n
+
+
+def test_unseen_recommendations_skip_training_songs(spark, mid):
+    recs = recommender.recommend_unseen_for_users(spark, mid).collect()
+    split_df = recommender.repaired_holdout(spark, mid)
+    seen = {(r.user_id, r.song_id) for r in split_df.where("split = 'train'").collect()}
+    assert recs and not any((r.user_id, r.song_id) in seen for r in recs)
+    per_user = {}
+    for r in recs:
+        per_user.setdefault(r.user_id, []).append((r.position, r.score))
+    for positions in per_user.values():
+        assert [p for p, _ in sorted(positions)] == list(range(1, len(positions) + 1))
+        scores = [s for _, s in sorted(positions)]
+        assert scores == sorted(scores, reverse=True)
