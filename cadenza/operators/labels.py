@@ -18,15 +18,20 @@ from cadenza.operators.joins import bounded
 POSITIVE_GENRE = "Rap"
 
 
-def genre_distribution(labels: DataFrame) -> DataFrame:
-    """Label rows per genre as written (``genre, tracks``), largest first."""
+def class_distribution(df: DataFrame, label: str, name: str = "rows") -> DataFrame:
+    """Rows per class value as written, largest first (ties by the value)."""
     return (
-        labels.groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("tracks"))
-        .orderBy(F.col("tracks").desc(), F.col("genre").asc())
+        df.groupBy(label)
+        .agg(F.count(F.lit(1)).alias(name))
+        .orderBy(F.col(name).desc(), F.col(label).asc())
     )
 
 
+def genre_distribution(labels: DataFrame) -> DataFrame:
+    """Label rows per genre as written (``genre, tracks``), largest first."""
+    return class_distribution(labels, "genre", "tracks")
+
+
 def encode_labels(labels: DataFrame, codes: DataFrame) -> DataFrame:
     """``track_id, genre, code`` for labels whose genre is in the code table exactly.
 

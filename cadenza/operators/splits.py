@@ -19,6 +19,21 @@ from cadenza.operators.joins import bounded, exclude_keys
 from cadenza.operators.ordering import random_positions
 
 
+def shuffle_within_group(
+    df: DataFrame, group: Sequence[str], key: Sequence[str], seed: int = 42, name: str = "row"
+) -> DataFrame:
+    """Number each group's rows 1..n in a seeded random order (ties broken by ``key``).
+
+    The order is fixed by the seed and the rows' ``key`` values, so it is the
+    same however the data is partitioned; large groups are numbered in draw
+    ranges rather than in one task.
+    """
+    keyed = df.withColumn("_key", row_key(*key))
+    keyed = keyed.withColumn("_draw", keyed_draw(F.col("_key"), seed, "shuffle_within_group"))
+    placed = random_positions(keyed, list(group), "_draw", ["_key"], position=name)
+    return placed.drop("_key", "_draw", "_group_rows")
+
+
 def exact_share_minus_one(rows: Column, share: float) -> Column:
     """``ceil(share * rows) - 1`` in exact integer arithmetic."""
     frac = Fraction(share).limit_denominator(1_000_000)

@@ -416,3 +416,19 @@ def test_column_helpers(spark):
     rows = spark.createDataFrame([("u", 1, 0.5), ("u", 2, 0.9), ("a", 2, None)], "user_id string, song int, score double")
     ordered = [tuple(r) for r in sort_rows(rows, [("user_id", True), ("score", False)]).collect()]
     assert ordered == [("a", 2, None), ("u", 2, 0.9), ("u", 1, 0.5)]
+
+
+def test_shuffle_within_group_numbers_each_group(spark):
+    from cadenza.operators.labels import class_distribution
+    from cadenza.operators.splits import shuffle_within_group
+
+    df = labelled(spark, {0: 30, 1: 7})
+    one = shuffle_within_group(df.coalesce(1), ["label"], ["track_id"], seed=4)
+    many = shuffle_within_group(df.repartition(5), ["label"], ["track_id"], seed=4)
+    rows = {(r.track_id, r.row) for r in one.collect()}
+    assert rows == {(r.track_id, r.row) for r in many.collect()}
+    by_class = {}
+    for r in one.collect():
+        by_class.setdefault(r.label, []).append(r.row)
+    assert sorted(by_class[0]) == list(range(1, 31)) and sorted(by_class[1]) == list(range(1, 8))
+    assert [tuple(r) for r in class_distribution(df, "label").collect()] == [(0, 30), (1, 7)]
