@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.plans.common import load_unresolved
 from cadenza.session import run_folder, table_path
 from cadenza.sources.schemas import LISTENS
-from cadenza.streaming.listens import clean_listens_stream, run_to_completion, song_popularity_stream
+from cadenza.streaming.listens import (
+    clean_listens_stream,
+    latest_song_popularity,
+    run_to_completion,
+    song_popularity_stream,
+)
 
 
 def listens_source(data_dir: str) -> str:
@@ -51,4 +56,4 @@ def stream_song_popularity(
     output = output or f"{base}/popularity"
     checkpoint = checkpoint or f"{base}/checkpoint"
     run_to_completion(song_popularity_stream(spark, clean_output, output, checkpoint))
-    return spark.read.parquet(output)
+    return latest_song_popularity(spark, output)

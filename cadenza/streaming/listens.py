@@ -8,9 +8,13 @@ stopped job resumes from the recorded progress, and files already processed
 are neither lost nor written twice.
 
 ``song_popularity_stream`` keeps per-song row and play counts in the state
-store of a streaming aggregation over the clean table and publishes the full,
-current result after every micro-batch.  Restarting from the checkpoint
-resumes the counts without double counting.
+store of a streaming aggregation over the clean table.  Each micro-batch
+writes only the songs whose counts changed, with their new totals, into its
+own batch folder (rewritten if the batch is retried), and
+``latest_song_popularity`` reads the newest version of every song.  Writing
+per batch keeps each batch's output proportional to what changed instead of
+to the whole catalogue, and restarting from the checkpoint resumes the counts
+without double counting.
 
 Both run until the available input is processed (``availableNow``), which
 suits scheduled incremental runs; pass ``continuous=True`` to keep them
@@ -69,9 +73,10 @@ def song_popularity_stream(
 ) -> StreamingQuery:
     """Start maintaining ``song_id, user_count, play_count`` over the clean table.
 
-    After each micro-batch the complete current counts replace the table at
-    ``output``; rewriting a batch gives the same result, so a retried batch
-    cannot double count.
+    Every micro-batch writes the songs it changed, with their running totals,
+    to ``output/batch_id=<n>``; a retried batch overwrites its own folder, so
+    it cannot double count.  Read the current table with
+    ``latest_song_popularity``.
     """
     reader = spark.readStream.schema(LISTENS)
     if files_per_batch:
@@ -80,11 +85,11 @@ def song_popularity_stream(
         F.count(F.lit(1)).alias("user_count"), F.sum("plays").cast("long").alias("play_count")
     )
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={int(epoch)}")
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
@@ -92,6 +97,15 @@ def song_popularity_stream(
     return writer.start()
 
 
+def latest_song_popularity(spark: SparkSession, output: str) -> DataFrame:
+    """The newest counts of every song written by ``song_popularity_stream``."""
+    versions = spark.read.parquet(output)
+    newest = F.max_by(F.struct("user_count", "play_count"), "batch_id")
+    return versions.groupBy("song_id").agg(newest.alias("_v")).select(
+        "song_id", F.col("_v.user_count").alias("user_count"), F.col("_v.play_count").alias("play_count")
+    )
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
     query.awaitTermination()

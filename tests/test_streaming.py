@@ -6,7 +6,12 @@ import os
 from collections import Counter
 
 from cadenza.operators.activity import song_popularity
-from cadenza.streaming.listens import clean_listens_stream, run_to_completion, song_popularity_stream
+from cadenza.streaming.listens import (
+    clean_listens_stream,
+    latest_song_popularity,
+    run_to_completion,
+    song_popularity_stream,
+)
 
 
 def test_restarts_give_exactly_the_clean_rows(spark, scratch_dir):
@@ -30,6 +35,6 @@ def test_restarts_give_exactly_the_clean_rows(spark, scratch_dir):
     want = Counter(r for r in rows if r[1] not in ("S3", "S5"))
     assert got == want
 
-    counts = {r.song_id: (r.user_count, r.play_count) for r in spark.read.parquet(pop).collect()}
+    counts = {r.song_id: (r.user_count, r.play_count) for r in latest_song_popularity(spark, pop).collect()}
     expected = song_popularity(listens.where("song_id NOT IN ('S3', 'S5')")).collect()
     assert counts == {r.song_id: (r.user_count, r.play_count) for r in expected}
