@@ -14,6 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.joins import keep_keys
+
 
 def user_activity(listens: DataFrame) -> DataFrame:
     """Per user: ``song_count`` (rows, repeats counted) and ``play_count`` (sum of plays)."""
@@ -118,9 +120,20 @@ def cardinalities(stages: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+# Longest id list applied as an IN predicate; longer lists become a joined table.
+MAX_LITERAL_IDS = 1_000
+
+
 def filter_users(listens: DataFrame, user_ids: Sequence[str]) -> DataFrame:
-    """Rows of the given users, compared exactly; an empty list gives no rows."""
+    """Rows of the given users, compared exactly; an empty list gives no rows.
+
+    Short lists are an IN predicate, which the Parquet scan can use to skip
+    row groups; long lists are turned into a table and semi-joined.
+    """
     ids = list(user_ids)
     if not ids:
         return listens.where(F.lit(False))
-    return listens.where(F.col("user_id").isin(ids))
+    if len(ids) <= MAX_LITERAL_IDS:
+        return listens.where(F.col("user_id").isin(ids))
+    chosen = listens.sparkSession.createDataFrame([(str(u),) for u in ids], "user_id string")
+    return keep_keys(listens, chosen, "user_id")

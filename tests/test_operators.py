@@ -432,3 +432,13 @@ def test_shuffle_within_group_numbers_each_group(spark):
         by_class.setdefault(r.label, []).append(r.row)
     assert sorted(by_class[0]) == list(range(1, 31)) and sorted(by_class[1]) == list(range(1, 8))
     assert [tuple(r) for r in class_distribution(df, "label").collect()] == [(0, 30), (1, 7)]
+
+
+def test_filter_users_short_and_long_lists(spark):
+    from cadenza.operators.activity import MAX_LITERAL_IDS, filter_users
+
+    df = spark.createDataFrame([("a", "s", 1), ("b", "s", 2), ("A", "s", 3)], "user_id string, song_id string, plays int")
+    assert sorted(r.user_id for r in filter_users(df, ["a", "zz"]).collect()) == ["a"]
+    assert filter_users(df, []).count() == 0
+    many = ["b"] + [f"x{i}" for i in range(MAX_LITERAL_IDS + 5)]
+    assert [r.user_id for r in filter_users(df, many).collect()] == ["b"]
