@@ -210,17 +210,26 @@ def limited_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(limited, f"{run_folder(spark, 'limit_listens')}/listens")
 
 
-def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_rows(spark: SparkSession, data_dir: str, limited: DataFrame | None = None) -> DataFrame:
     """Limited rows with the deterministic hold-out ``split``."""
-    return holdout_of(limited_rows(spark, data_dir).select(*LISTEN_COLUMNS))
+    rows = limited_rows(spark, data_dir) if limited is None else limited
+    return holdout_of(rows.select(*LISTEN_COLUMNS))
 
 
-def repaired_holdout(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def repaired_holdout(
+    spark: SparkSession, data_dir: str, seed: int = 42, limited: DataFrame | None = None
+) -> DataFrame:
     """Hold-out split after moving part of each cold user's rows to training, landed."""
-    repaired = repair_of(holdout_rows(spark, data_dir), 0.7, seed)
+    repaired = repair_of(holdout_rows(spark, data_dir, limited), 0.7, seed)
     return write_parquet(repaired, f"{run_folder(spark, 'repair_cold_users')}/split")
 
 
+def model_inputs(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Id codes and the repaired hold-out split, both built from one landed copy of the limited rows."""
+    limited = limited_rows(spark, data_dir)
+    return id_codes(limited), repaired_holdout(spark, data_dir, seed, limited)
+
+
 def id_codes(limited: DataFrame) -> DataFrame:
     """User and song codes of the limited rows, landed."""
     codes = index_of(limited, "user_id", "user").unionByName(index_of(limited, "song_id", "song"))
@@ -374,9 +383,8 @@ def fit_implicit_als(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
     One row per user and per song with its code and factor vector.
     """
-    limited = limited_rows(spark, data_dir)
-    codes = id_codes(limited)
-    model, _ = _trained_model(repaired_holdout(spark, data_dir, seed), codes, seed)
+    codes, split_df = model_inputs(spark, data_dir, seed)
+    model, _ = _trained_model(split_df, codes, seed)
     users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").alias("code"), "features")
     songs = model.itemFactors.select(F.lit("song").alias("kind"), F.col("id").alias("code"), "features")
     names = codes.select("kind", "id", "code")
@@ -385,9 +393,8 @@ def fit_implicit_als(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 def score_test_pairs(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Implicit-ALS preference scores of every scorable hold-out test pair."""
-    limited = limited_rows(spark, data_dir)
-    codes = id_codes(limited)
-    model, coded = _trained_model(repaired_holdout(spark, data_dir, seed), codes, seed)
+    codes, split_df = model_inputs(spark, data_dir, seed)
+    model, coded = _trained_model(split_df, codes, seed)
     return _scored_test(model, coded)
 
 
@@ -400,9 +407,8 @@ def recommend_for_users(
     seed: int = 42,
 ) -> DataFrame:
     """Top ``n`` catalogue songs per chosen user (all trained users by default)."""
-    limited = limited_rows(spark, data_dir)
-    codes = id_codes(limited)
-    model, coded = _trained_model(repaired_holdout(spark, data_dir, seed), codes, seed)
+    codes, split_df = model_inputs(spark, data_dir, seed)
+    model, coded = _trained_model(split_df, codes, seed)
     chosen = None if users is None else spark.createDataFrame([(u,) for u in users], "user_id string")
     train = coded.where(F.col("split") == "train")
     return recommend_with(model, codes, chosen, n, exclude_seen, train)
@@ -417,9 +423,7 @@ def recommend_unseen_for_users(
 
 def recommendation_hits(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Each model recommendation flagged by whether the user played it in test."""
-    limited = limited_rows(spark, data_dir)
-    codes = id_codes(limited)
-    split_df = repaired_holdout(spark, data_dir, seed)
+    codes, split_df = model_inputs(spark, data_dir, seed)
     model, _ = _trained_model(split_df, codes, seed)
     recs = recommend_with(model, codes, None, n)
     return flag_hits(recs, split_df.where(F.col("split") == "test"))

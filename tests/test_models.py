@@ -129,8 +129,7 @@ def test_recommender_beats_popularity(spark, mid):
 def test_train_pairs_score_above_unplayed_pairs(spark, mid):
     from cadenza.operators.recommend import score_pairs
 
-    split_df = recommender.repaired_holdout(spark, mid)
-    codes = recommender.id_codes(recommender.limited_rows(spark, mid))
+    codes, split_df = recommender.model_inputs(spark, mid)
     model, coded = recommender._trained_model(split_df, codes, 42)
     train = coded.where("split = 'train'")
     played = score_pairs(model, train).agg(F.avg("prediction")).first()[0]
