@@ -172,3 +172,56 @@ def test_unseen_recommendations_skip_training_songs(spark, mid):
         assert [p for p, _ in sorted(positions)] == list(range(1, len(positions) + 1))
         scores = [s for _, s in sorted(positions)]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_auroc_matches_mllib_without_binning(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rnd = random.Random(11)
+    rows = [(float(rnd.random() < 0.3), float(round(rnd.random(), 2))) for _ in range(500)]
+    df = spark.createDataFrame(rows, "label double, score double")
+    ref = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(df)
+    assert auroc(df, "label", "score").first().auroc == pytest.approx(ref, abs=1e-12)
+
+
+def test_ranking_measures_match_mllib(spark):
+    from pyspark.ml.evaluation import RankingEvaluator
+
+    from cadenza.operators.ranking import mean_average_precision, ndcg_at_k, precision_at_k
+
+    rnd = random.Random(12)
+    rows = []
+    for u in range(60):
+        predicted = rnd.sample(range(30), rnd.randint(1, 12))
+        actual = rnd.sample(range(30), rnd.randint(1, 8))
+        rows.append((f"u{u}", 5, [str(x) for x in predicted], [str(x) for x in actual],
+                     [float(x) for x in predicted], [float(x) for x in actual]))
+    df = spark.createDataFrame(rows, "user_id string, k int, predicted array<string>, actual array<string>, "
+                                     "p array<double>, a array<double>")
+    lists = df.select("user_id", "k", "predicted", "actual")
+    evaluator = RankingEvaluator(predictionCol="p", labelCol="a")
+    assert precision_at_k(lists).first().precision == pytest.approx(
+        evaluator.setMetricName("precisionAtK").setK(5).evaluate(df), abs=1e-12)
+    assert mean_average_precision(lists).first().map == pytest.approx(
+        evaluator.setMetricName("meanAveragePrecision").evaluate(df), abs=1e-12)
+    assert ndcg_at_k(lists).first().ndcg == pytest.approx(
+        evaluator.setMetricName("ndcgAtK").setK(5).evaluate(df), abs=1e-12)
+
+
+def test_index_ids_match_string_indexer(spark):
+    from pyspark.ml.feature import StringIndexer
+
+    rnd = random.Random(13)
+    rows = [(f"{rnd.randint(0, 40)}",) for _ in range(400)]
+    df = spark.createDataFrame(rows, "user_id string")
+    ours = {r.id: r.code for r in index_ids(df, "user_id", "user").collect()}
+    model = StringIndexer(inputCol="user_id", outputCol="code", stringOrderType="frequencyDesc").fit(df)
+    assert ours == {label: i for i, label in enumerate(model.labels)}
+
+
+def test_resampling_touches_training_rows_only(spark, mid):
+    from cadenza.plans import genres
+
+    train = {(r.track_id, r.genre) for r in genres.training_rows(spark, mid).collect()}
+    for job in (genres.downsample_majority, genres.upsample_minority):
+        assert {(r.track_id, r.genre) for r in job(spark, mid).collect()} <= train
