@@ -21,15 +21,20 @@ from cadenza.session import cut_lineage
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows.
+def bounded_count(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """``small`` (broadcast-hinted when within ``max_rows``) and its row count, capped at ``max_rows + 1``.
 
     The candidate side is materialised in the checkpoint folder first, so the
     size check and the join read it once instead of computing it twice.
     """
     landed = cut_lineage(small)
     rows = landed.limit(max_rows + 1).count()
-    return F.broadcast(landed) if rows <= max_rows else landed
+    return (F.broadcast(landed) if rows <= max_rows else landed), rows
+
+
+def bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint if it has at most ``max_rows`` rows."""
+    return bounded_count(small, max_rows)[0]
 
 
 def exclude_keys(

@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.joins import bounded
+from cadenza.operators.joins import bounded, bounded_count
 from cadenza.session import cut_lineage
 
 # Target rows per sorted bucket of a large group.
@@ -56,7 +56,15 @@ def random_positions(
         "_buckets", F.ceil(F.col("_hot_rows") / F.lit(rows_per_bucket)).cast("int")
     )
     # Large groups number at most (rows / rows_per_bucket), so this side is small.
-    tagged = df.join(bounded(hot), group, "left")
+    hot, hot_groups = bounded_count(hot)
+    if hot_groups == 0:
+        # Every group fits one task: one window per group gives the same positions.
+        whole = Window.partitionBy(*group)
+        order = [F.col(draw), *[F.col(c) for c in tiebreak]]
+        return df.withColumn(position, F.row_number().over(whole.orderBy(*order)).cast("long")).withColumn(
+            size, F.count(F.lit(1)).over(whole).cast("long")
+        )
+    tagged = df.join(hot, group, "left")
     bucket = F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
         F.least(F.floor(F.col(draw) * F.col("_buckets")), F.col("_buckets") - 1)
     )
