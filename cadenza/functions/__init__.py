@@ -3,10 +3,14 @@
 from cadenza.functions.draws import (
     binomial_cdf,
     copies_from_cdf,
+    expand_copies,
     keyed_draw,
     number_copies,
     poisson_cdf,
+    poisson_copies,
     row_key,
+    sql_keyed_draw,
+    sql_row_key,
 )
 from cadenza.functions.lists import (
     average_precision,
@@ -18,10 +22,14 @@ __all__ = [
     "average_precision",
     "binomial_cdf",
     "copies_from_cdf",
+    "expand_copies",
     "keyed_draw",
     "ndcg_at",
     "number_copies",
     "poisson_cdf",
+    "poisson_copies",
     "precision_at",
     "row_key",
+    "sql_keyed_draw",
+    "sql_row_key",
 ]
