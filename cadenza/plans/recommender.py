@@ -446,7 +446,9 @@ def implicit_recommender_evaluation(spark: SparkSession, data_dir: str, seed: in
     split_df = write_parquet(repair_of(split, 0.7, seed), f"{base}/split")
     model, coded = _trained_model(split_df, codes, seed)
     scored = write_parquet(_scored_test(model, coded), f"{base}/scored")
-    predicted = top_k_lists(scored, "prediction", RANK_DEPTHS, name="predicted")
+    # A repeated test row scores the same pair twice; rank each song once.
+    scored_songs = scored.select("user_id", "song_id", "prediction").distinct()
+    predicted = top_k_lists(scored_songs, "prediction", RANK_DEPTHS, name="predicted")
     actual = top_k_lists(best_plays(scored), "plays", RANK_DEPTHS, name="actual")
     lists = parquet_roundtrip(pair_lists(predicted, actual), f"{base}/lists")
     depths = F.array(*[F.lit(k) for k in RANK_DEPTHS])

@@ -225,3 +225,15 @@ def test_resampling_touches_training_rows_only(spark, mid):
     train = {(r.track_id, r.genre) for r in genres.training_rows(spark, mid).collect()}
     for job in (genres.downsample_majority, genres.upsample_minority):
         assert {(r.track_id, r.genre) for r in job(spark, mid).collect()} <= train
+
+
+def test_evaluation_lists_hold_each_song_once(spark, data_root):
+    from cadenza.operators.ranking import top_k_lists
+
+    scored = spark.createDataFrame(
+        [("u", "s1", 3, 0.9), ("u", "s1", 3, 0.9), ("u", "s2", 1, 0.5)],
+        "user_id string, song_id string, plays int, prediction double",
+    )
+    songs = scored.select("user_id", "song_id", "prediction").distinct()
+    lists = {r.k: r.predicted for r in top_k_lists(songs, "prediction", [5], name="predicted").collect()}
+    assert lists == {5: ["s1", "s2"]}
