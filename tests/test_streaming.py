@@ -38,3 +38,13 @@ def test_restarts_give_exactly_the_clean_rows(spark, scratch_dir):
     counts = {r.song_id: (r.user_count, r.play_count) for r in latest_song_popularity(spark, pop).collect()}
     expected = song_popularity(listens.where("song_id NOT IN ('S3', 'S5')")).collect()
     assert counts == {r.song_id: (r.user_count, r.play_count) for r in expected}
+
+
+def test_rerunning_the_ingest_job_adds_nothing(spark, data_root, scratch_dir):
+    from cadenza.plans import streams
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    out, ck = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "ck")
+    first = Counter(map(tuple, streams.stream_clean_listens(spark, data_dir, out, ck).collect()))
+    again = Counter(map(tuple, streams.stream_clean_listens(spark, data_dir, out, ck).collect()))
+    assert first == again and sum(first.values()) > 0
