@@ -442,3 +442,13 @@ def test_filter_users_short_and_long_lists(spark):
     assert filter_users(df, []).count() == 0
     many = ["b"] + [f"x{i}" for i in range(MAX_LITERAL_IDS + 5)]
     assert [r.user_id for r in filter_users(df, many).collect()] == ["b"]
+
+
+def test_activity_core_on_real_tables_is_a_fixpoint(spark, mid_dir):
+    from cadenza.plans import recommender
+
+    core = recommender.activity_core(spark, mid_dir)
+    users = core.groupBy("user_id").count().agg(F.min("count")).first()[0]
+    songs = core.groupBy("song_id").count().agg(F.min("count")).first()[0]
+    assert users > 20 and songs > 5
+    assert core.select("rounds").distinct().count() == 1
