@@ -99,7 +99,7 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 own = np.sort(np.asarray(members, np.int64))
                 if len(own) <= len(flips[choice]):
                     a, b = np.triu_indices(len(own), 1)
-                    near = np.bitwise_count(own[a] ^ own[b]) <= max_bits
+                    near = np.bitwise_count((own[a] ^ own[b]).view(np.uint64)) <= max_bits
                     found.append(np.column_stack([own[a[near]], own[b[near]]]))
                     continue
                 for flip in flips[choice]:
