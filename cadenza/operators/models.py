@@ -3,7 +3,7 @@
 Feature vectors travel as ``array<double>`` between jobs and become MLlib
 vectors only at the model boundary.  Every estimator gets an explicit seed.
 Training data are persisted around iterative fits and released afterwards.
-Tuning uses MLlib's cross-validator with folds assigned by track, so copies
+Tuning is cross-validated with folds assigned by track, so copies
 of an upsampled row always share a fold and never leak between training and
 validation.
 """
@@ -11,6 +11,8 @@ validation.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from statistics import fmean
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,11 +20,11 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.draws import keyed_draw
+from cadenza.session import run_folder
 
 VECTOR = "_vec"
 
@@ -134,18 +136,17 @@ def cross_validate(
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
     )
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=[dict(point) for point in grid],
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol="fold",
-        seed=seed,
-        parallelism=parallelism,
-    )
-    data = with_vector(track_folds(train, folds, seed)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = cv.fit(data)
-    finally:
-        data.unpersist()
-    return list(model.avgMetrics), model.bestModel
+    spark, path = train.sparkSession, f"{run_folder(train.sparkSession, 'cross_validation')}/rows"
+    track_folds(train, folds, seed).write.parquet(path)
+
+    def fold_auroc(task: tuple[Mapping, int]) -> float:
+        point, held_out = task
+        data = with_vector(spark.read.parquet(path))
+        model = estimator.fit(data.where(F.col("fold") != held_out), dict(point))
+        return evaluator.evaluate(model.transform(data.where(F.col("fold") == held_out)))
+
+    # Plain threads have Spark properties of their own, and each task a query plan of its own.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(fold_auroc, [(point, k) for point in grid for k in range(folds)]))
+    metrics = [fmean(scores[i : i + folds]) for i in range(0, len(scores), folds)]
+    return metrics, fit(estimator.copy(dict(grid[metrics.index(max(metrics))])), train)

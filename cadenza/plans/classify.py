@@ -12,7 +12,7 @@ import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.activity import combine_single_rows
@@ -33,7 +33,7 @@ from cadenza.operators.models import (
     with_vector,
 )
 from cadenza.operators.resample import downsample_majority, rebalance_classes, upsample_minority
-from cadenza.plans.genres import VECTOR_KEY, landed_labelled_vectors, multiclass_split, split_vectors
+from cadenza.plans.genres import DRAW_KEY, VECTOR_KEY, landed_labelled_vectors, numbered, multiclass_split, split_vectors
 from cadenza.session import run_folder
 from cadenza.sources.sinks import write_parquet
 
@@ -79,9 +79,9 @@ def _resampled(train: DataFrame, sampling: str, seed: int) -> DataFrame:
     if sampling == "none":
         return train
     if sampling == "downsample":
-        return downsample_majority(train, VECTOR_KEY, "label", 2.0, seed)
+        return downsample_majority(numbered(train), DRAW_KEY, "label", 2.0, seed).drop("nth")
     if sampling == "upsample":
-        return upsample_minority(train, VECTOR_KEY, "label", 10.0, 20, seed).drop("copy")
+        return upsample_minority(numbered(train), DRAW_KEY, "label", 10.0, 20, seed).drop("copy", "nth")
     raise ValueError(f"unknown sampling {sampling!r}; use one of {SAMPLINGS}")
 
 
@@ -139,14 +139,16 @@ def compare_imbalance_strategies(
     """
     train, test = _train_test(spark, data_dir, seed)
     base = run_folder(spark, "compare_imbalance_strategies")
+    downsampled = write_parquet(_resampled(train, "downsample", seed), f"{base}/downsampled")
     runs = [
         ("none", "logistic", logistic(), _resampled(train, "none", seed)),
-        ("downsample", "logistic", logistic(), _resampled(train, "downsample", seed)),
+        ("downsample", "logistic", logistic(), downsampled),
         ("upsample", "logistic", logistic(), _resampled(train, "upsample", seed)),
         ("weights", "logistic", logistic(weight="weight"), weight_classes(train)),
-        ("downsample", "forest", forest(seed=seed), _resampled(train, "downsample", seed)),
-        ("downsample", "boosted_trees", boosted_trees(seed=seed), _resampled(train, "downsample", seed)),
+        ("downsample", "forest", forest(seed=seed), downsampled),
+        ("downsample", "boosted_trees", boosted_trees(seed=seed), downsampled),
     ]
+
     def run(item) -> DataFrame:
         strategy, name, estimator, rows_in = item
         scored = write_parquet(_fit_and_score(estimator, rows_in, test), f"{base}/{strategy}-{name}")
@@ -214,14 +216,12 @@ def _tune(spark, data_dir, kind: str, seed: int, parallelism: int = 4):
         points = BOOSTED_GRID
     counts = _class_counts(rows)
     if not (counts.get(0, 0) and counts.get(1, 0)):
-        log.warning("training rows hold classes %s only; nothing to tune", sorted(counts))
-        table = [{**p, "mean_auroc": None, "chosen": i == 0} for i, p in enumerate(points)]
-        return table, None, test
+        missing = "positive" if not counts.get(1, 0) else "negative"
+        raise ValueError(f"tuning needs both classes; the training rows hold no {missing} track")
     metrics, best = cross_validate(est, grid, rows, 5, seed, parallelism)
     chosen = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     table = [{**p, "mean_auroc": float(m), "chosen": i == chosen} for i, (p, m) in enumerate(zip(points, metrics))]
-    # The cross-validator refits the chosen setting on all training rows; its
-    # test scores are landed next to the run so the choice can be audited.
+    # The chosen setting is refit on all training rows; its test scores are landed next to the run so the choice can be audited.
     scored = write_parquet(score(best, test), f"{run_folder(spark, 'tune_' + kind)}/test_scores")
     test_auroc = auroc(scored, "label", "probability").first()["auroc"]
     log.info("tuned %s: chosen %s, test AUROC %s", kind, points[chosen], test_auroc)
@@ -256,15 +256,11 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 def best_model_report(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Winning settings, cross-validated and test scores, and logistic coefficients per tuned model."""
     kinds = ("logistic", "forest", "boosted_trees")
-    # The three tunings are independent; run them side by side.
-    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
-        tuned = list(pool.map(lambda kind: _tune(spark, data_dir, kind, seed), kinds))
+    tuned = [_tune(spark, data_dir, kind, seed) for kind in kinds]
     rows = []
     for kind, (table, best, scored_test) in zip(kinds, tuned):
         winner = next(r for r in table if r["chosen"])
         settings = {k: v for k, v in winner.items() if k not in ("mean_auroc", "chosen")}
-        if best is None:
-            continue
         metrics = _evaluate(scored_test, "downsample", kind).select("precision", "recall", "auroc")
         coefficients = list(map(float, best.coefficients.toArray())) if kind == "logistic" else None
         info = spark.createDataFrame(
@@ -272,11 +268,6 @@ def best_model_report(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
             "model string, settings string, mean_auroc double, coefficients array<double>",
         )
         rows.append(combine_single_rows(info, metrics))
-    if not rows:
-        return spark.createDataFrame(
-            [], "model string, settings string, mean_auroc double, test_precision double, "
-            "test_recall double, test_auroc double, coefficients array<double>"
-        )
     out = rows[0]
     for row in rows[1:]:
         out = out.unionByName(row)
@@ -307,3 +298,17 @@ def multiclass_genre_forest(spark: SparkSession, data_dir: str, seed: int = 42)
         quality,
     )
     return sizes.select("train_rows", "test_rows", "rebalanced_rows", "f1", "weighted_precision", "weighted_recall")
+
+
+def multiclass_class_balance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Rows and share of every genre code before the split, in training, in test and after rebalancing."""
+    split = multiclass_split(spark, data_dir, seed)
+    train = split.where(F.col("split") == "train").drop("split")
+    path = f"{run_folder(spark, 'multiclass_class_balance')}/rebalanced"
+    rebalanced = write_parquet(rebalance_classes(train, VECTOR_KEY, "code", seed=2020), path)
+    codes = split.select(F.explode(F.array(F.lit("all"), "split")).alias("sample"), "code").unionByName(
+        rebalanced.select(F.lit("rebalanced").alias("sample"), "code")
+    )
+    total = F.sum("count").over(Window.partitionBy("sample"))
+    counts = codes.groupBy("sample", "code").agg(F.count(F.lit(1)).alias("count"))
+    return counts.withColumn("total", total).withColumn("ratio", F.col("count") / F.col("total"))

@@ -13,7 +13,7 @@ same metric operators on learned scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.draws import binomial_cdf, sql_keyed_draw, sql_row_key
@@ -50,6 +50,8 @@ from cadenza.sources.sinks import write_parquet
 # before labelling); the feature values only break ties between equal keys.
 VECTOR_KEY = ("track_id", "genre")
 VECTOR_TIEBREAK = ("features",)
+# Columns that key the draws of resampling, where rows with equal keys must draw apart.
+DRAW_KEY = (*VECTOR_KEY, "nth")
 
 # --- reference SQL -----------------------------------------------------------
 
@@ -149,15 +151,17 @@ SELECT split, label, count, sum(count) OVER (PARTITION BY split) AS total,
        count / sum(count) OVER (PARTITION BY split) AS ratio FROM c
 """
 
+_DRAW_KEY_SQL = sql_row_key("track_id", "genre", "nth")
+
 _TRAIN_ROWS_SQL = f"""
-SELECT s.track_id, s.genre, s.label FROM ({STRATIFIED_SPLIT_SQL}) s WHERE split = 'train'
+SELECT s.track_id, s.genre, s.label, row_number() OVER (PARTITION BY s.track_id, s.genre) AS nth FROM ({STRATIFIED_SPLIT_SQL}) s WHERE split = 'train'
 """
 
 DOWNSAMPLE_MAJORITY_SQL = f"""
 WITH t AS ({_TRAIN_ROWS_SQL}),
 c AS (SELECT count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg FROM t)
 SELECT track_id, genre, label FROM t, c
-WHERE label = 1 OR (label = 0 AND {sql_keyed_draw(_VECTOR_KEY_SQL, 42, "downsample_majority")}
+WHERE label = 1 OR (label = 0 AND {sql_keyed_draw(_DRAW_KEY_SQL, 42, "downsample_majority")}
                     < CASE WHEN neg > 0 THEN least(1.0, 2.0 * pos / neg) ELSE 1.0 END)
 """
 
@@ -165,7 +169,7 @@ UPSAMPLE_MINORITY_SQL = f"""
 WITH t AS ({_TRAIN_ROWS_SQL}),
 c AS (SELECT *, CASE WHEN label = 0 THEN 1 WHEN label = 1 THEN
         len(list_filter({[float(x) for x in binomial_cdf(20, 0.5)]!r}::DOUBLE[],
-                        lambda x: x <= {sql_keyed_draw(_VECTOR_KEY_SQL, 42, "upsample_minority")})) END AS copies
+                        lambda x: x <= {sql_keyed_draw(_DRAW_KEY_SQL, 42, "upsample_minority")})) END AS copies
       FROM t)
 SELECT track_id, genre, label, CAST(unnest(range(1, copies + 1)) AS INTEGER) AS copy FROM c WHERE copies > 0
 """
@@ -262,6 +266,11 @@ def weights_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights_of(weight_with(prepare_labelled_vectors(spark, data_dir)))
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add ``nth``: the number of a vector among those of the same track and genre."""
+    return rows.withColumn("nth", F.row_number().over(Window.partitionBy(*VECTOR_KEY).orderBy(*VECTOR_TIEBREAK)))
+
+
 def training_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     split = split_vectors(spark, data_dir, seed)
     return split.where(F.col("split") == "train").drop("split")
@@ -270,7 +279,7 @@ def training_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
 def downsample_majority(spark: SparkSession, data_dir: str, ratio: float = 2.0, seed: int = 42) -> DataFrame:
     """All positive training tracks and about ``ratio`` times as many negatives."""
     train = training_rows(spark, data_dir, seed)
-    return downsample_with(train, VECTOR_KEY, "label", ratio, seed).select("track_id", "genre", "label")
+    return downsample_with(numbered(train), DRAW_KEY, "label", ratio, seed).select("track_id", "genre", "label")
 
 
 def upsample_minority(
@@ -278,7 +287,7 @@ def upsample_minority(
 ) -> DataFrame:
     """Training rows with each positive repeated a Binomial(trials, ratio/trials) number of times."""
     train = training_rows(spark, data_dir, seed)
-    return upsample_with(train, VECTOR_KEY, "label", ratio, trials, seed).select(
+    return upsample_with(numbered(train), DRAW_KEY, "label", ratio, trials, seed).select(
         "track_id", "genre", "label", "copy"
     )
 
