@@ -30,12 +30,11 @@ def limit_listens(df: DataFrame, users_more_than: int = 20, songs_more_than: int
     return keep_frequent(keep_frequent(df, "user_id", users_more_than), "song_id", songs_more_than)
 
 
-def activity_core(
-    df: DataFrame, users_more_than: int = 20, songs_more_than: int = 5, max_rounds: int = 1000
-) -> DataFrame:
+def activity_core(df: DataFrame, users_more_than: int = 20, songs_more_than: int = 5) -> DataFrame:
     """The largest subset where every user and every song is above its limit.
 
-    Repeats ``limit_listens`` until a pass removes nothing.  Each pass is
+    Repeats ``limit_listens`` until a pass removes nothing, which always happens:
+    every other pass makes the table smaller.  Each pass is
     materialised in the checkpoint folder so the plan does not grow with the
     number of passes.  Adds ``rounds``: passes made, the last one included.
     """
@@ -46,7 +45,7 @@ def activity_core(
         rounds += 1
         nxt = cut_lineage(limit_listens(current, users_more_than, songs_more_than))
         nxt_size = nxt.count()
-        if nxt_size == size or rounds >= max_rounds:
+        if nxt_size == size:
             current = nxt
             break
         current, size = nxt, nxt_size

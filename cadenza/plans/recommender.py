@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.draws import sql_keyed_draw, sql_row_key
+from cadenza.operators.activity import cardinalities as cardinalities_of
 from cadenza.operators.activity import song_popularity, user_activity
 from cadenza.operators.joins import bounded
 from cadenza.operators.limits import activity_core as core_of
 from cadenza.operators.limits import index_ids as index_of
+from cadenza.operators.limits import keep_frequent
 from cadenza.operators.limits import limit_listens as limit_of
 from cadenza.operators.metrics import drop_unscored, group_mean_rmse
 from cadenza.operators.metrics import rmse as rmse_of
@@ -47,12 +49,14 @@ from cadenza.operators.splits import (
     split_report as split_report_of,
 )
 from cadenza.operators.stats import histogram, quantiles
-from cadenza.plans.common import SOURCE_ROW, load_clean_listens, load_listens
+from cadenza.plans.common import load_clean_listens, load_listens
 from cadenza.plans.listening import CLEAN_LISTENS_SQL
 from cadenza.session import run_folder
 from cadenza.sources.sinks import parquet_roundtrip, write_parquet
 
 RANK_DEPTHS = (5, 10)
+# Listeners that get recommendations when none are named: those with most rows.
+DEFAULT_LISTENERS = 100
 
 # --- reference SQL -----------------------------------------------------------
 
@@ -62,6 +66,14 @@ u AS (SELECT * FROM c WHERE user_id IN (SELECT user_id FROM c GROUP BY user_id H
 SELECT * FROM u WHERE song_id IN (SELECT song_id FROM u GROUP BY song_id HAVING count(*) > 5)
 """
 
+LIMITED_CARDINALITIES_SQL = f"""
+WITH c AS ({CLEAN_LISTENS_SQL}),
+a AS (SELECT * FROM c WHERE user_id IN (SELECT user_id FROM c GROUP BY user_id HAVING count(*) > 20))
+SELECT 'active_users' AS stage, count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT song_id) AS songs FROM a
+UNION ALL
+SELECT 'limited', count(*), count(DISTINCT user_id), count(DISTINCT song_id) FROM ({LIMIT_LISTENS_SQL}) l
+"""
+
 HOLDOUT_SPLIT_SQL = f"""
 SELECT *, CASE WHEN starts_with(user_id, '0') OR right(song_id, 1) IN ('0', '1', '2', '3', '4')
                THEN 'test' ELSE 'train' END AS split
@@ -163,6 +175,12 @@ FROM d GROUP BY k
 
 _COPY_KEY_SQL = sql_row_key("user_id", "song_id", "plays", "copy")
 
+RANDOM_SPLIT_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY user_id, song_id, plays) AS copy FROM ({LIMIT_LISTENS_SQL}) l)
+SELECT user_id, song_id, plays,
+       CASE WHEN {sql_keyed_draw(_COPY_KEY_SQL, 42, "random_split")} < 0.7 THEN 'train' ELSE 'test' END AS split FROM c
+"""
+
 REPAIR_COLD_USERS_SQL = f"""
 WITH h AS ({HOLDOUT_SPLIT_SQL}),
 flags AS (SELECT user_id, bool_or(split = 'train') AS has_train FROM h GROUP BY user_id),
@@ -205,8 +223,8 @@ LISTEN_COLUMNS = ("user_id", "song_id", "plays")
 
 
 def limited_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean listens limited to active users and songs, landed with their source row ids."""
-    limited = limit_of(load_clean_listens(spark, data_dir, with_row_ids=True))
+    """Clean listens limited to active users and songs, landed."""
+    limited = limit_of(load_clean_listens(spark, data_dir))
     return write_parquet(limited, f"{run_folder(spark, 'limit_listens')}/listens")
 
 
@@ -257,10 +275,10 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split_listens(spark: SparkSession, data_dir: str, train: float = 0.7, seed: int = 42) -> DataFrame:
     """Seeded independent 70/30 split of the limited rows.
 
-    Each row draws on its source file and position, so exact repeats draw
-    independently and no shuffle is needed.
+    Each row draws on its values and, among exact repeats, its number, so the
+    split does not depend on how the table is stored.
     """
-    split = random_split(limited_rows(spark, data_dir), train, seed, row_id=SOURCE_ROW)
+    split = random_split(limited_rows(spark, data_dir), train, seed)
     return split.select(*LISTEN_COLUMNS, "split")
 
 
@@ -363,6 +381,24 @@ def activity_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> Da
     return histogram(user_activity(load_listens(spark, data_dir)), "song_count", bins)
 
 
+def play_count_quantiles(spark: SparkSession, data_dir: str, rel_error: float = 0.01) -> DataFrame:
+    """Minimum, quartiles and maximum of clean plays per user and per song."""
+    clean = load_clean_listens(spark, data_dir)
+    measures = {"plays_per_user": user_activity(clean), "plays_per_song": song_popularity(clean)}
+    parts = [
+        quantiles(counts, "play_count", rel_error=rel_error).select(F.lit(name).alias("measure"), "p", "value")
+        for name, counts in measures.items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def limited_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, users and songs left after limiting users ('active_users') and then songs ('limited')."""
+    base = run_folder(spark, "limited_cardinalities")
+    active = write_parquet(keep_frequent(load_clean_listens(spark, data_dir), "user_id", 20), f"{base}/active_users")
+    return cardinalities_of([("active_users", active), ("limited", keep_frequent(active, "song_id", 5))])
+
+
 # --- factor model -------------------------------------------------------------
 
 
@@ -398,6 +434,11 @@ def score_test_pairs(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     return _scored_test(model, coded)
 
 
+def most_active(codes: DataFrame, n: int = DEFAULT_LISTENERS) -> DataFrame:
+    """The ``n`` listeners with most rows: codes are given in that order."""
+    return codes.where((F.col("kind") == "user") & (F.col("code") < n)).select(F.col("id").alias("user_id"))
+
+
 def recommend_for_users(
     spark: SparkSession,
     data_dir: str,
@@ -406,10 +447,10 @@ def recommend_for_users(
     exclude_seen: bool = False,
     seed: int = 42,
 ) -> DataFrame:
-    """Top ``n`` catalogue songs per chosen user (all trained users by default)."""
+    """Top ``n`` catalogue songs per chosen user (by default the ``DEFAULT_LISTENERS`` most active)."""
     codes, split_df = model_inputs(spark, data_dir, seed)
     model, coded = _trained_model(split_df, codes, seed)
-    chosen = None if users is None else spark.createDataFrame([(u,) for u in users], "user_id string")
+    chosen = most_active(codes) if users is None else spark.createDataFrame([(u,) for u in users], "user_id string")
     train = coded.where(F.col("split") == "train")
     return recommend_with(model, codes, chosen, n, exclude_seen, train)
 
@@ -425,7 +466,7 @@ def recommendation_hits(spark: SparkSession, data_dir: str, n: int = 5, seed: in
     """Each model recommendation flagged by whether the user played it in test."""
     codes, split_df = model_inputs(spark, data_dir, seed)
     model, _ = _trained_model(split_df, codes, seed)
-    recs = recommend_with(model, codes, None, n)
+    recs = recommend_with(model, codes, most_active(codes), n)
     return flag_hits(recs, split_df.where(F.col("split") == "test"))
 
 
@@ -437,12 +478,12 @@ def implicit_recommender_evaluation(spark: SparkSession, data_dir: str, seed: in
     the per-user ranking lists to Parquet and scores them after reading back.
     """
     base = run_folder(spark, "recommender_evaluation")
-    clean = write_parquet(load_clean_listens(spark, data_dir, with_row_ids=True), f"{base}/clean")
+    clean = write_parquet(load_clean_listens(spark, data_dir), f"{base}/clean")
     limited = write_parquet(limit_of(clean), f"{base}/limited")
     codes = write_parquet(
         index_of(limited, "user_id", "user").unionByName(index_of(limited, "song_id", "song")), f"{base}/codes"
     )
-    split = random_split(limited, 0.7, seed, row_id=SOURCE_ROW).select(*LISTEN_COLUMNS, "split")
+    split = random_split(limited, 0.7, seed).select(*LISTEN_COLUMNS, "split")
     split_df = write_parquet(repair_of(split, 0.7, seed), f"{base}/split")
     model, coded = _trained_model(split_df, codes, seed)
     scored = write_parquet(_scored_test(model, coded), f"{base}/scored")

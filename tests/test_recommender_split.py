@@ -1,53 +1,44 @@
-"""The random split of the recommender rows, checked by recomputing every draw."""
+"""The random split of the recommender rows depends on the rows alone, not on how they are stored."""
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 from collections import Counter
 
+import pytest
+
 from cadenza.plans import recommender
-from cadenza.plans.common import SOURCE_ROW
+from cadenza.session import read_table
+
+TABLES = ("song_mismatches", "accepted_matches")
+
+
+def split_rows(spark, data_dir) -> Counter:
+    return Counter(map(tuple, recommender.random_split_listens(spark, data_dir).collect()))
 
 
-def draw(seed: int, purpose: str, *parts) -> float:
-    key = "\x1f".join(str(p) for p in parts)
-    digest = hashlib.md5(f"{seed}|{purpose}|{key}".encode()).hexdigest()
-    return int(digest[:13], 16) / 2**52
+@pytest.fixture(scope="module")
+def assigned(spark, data_root):
+    return split_rows(spark, os.path.join(data_root, "sf0.01"))
 
 
-def test_random_split_matches_recomputed_draws(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
-    limited = recommender.limited_rows(spark, data_dir).collect()
-    want = Counter(
-        (r.user_id, r.song_id, r.plays,
-         "train" if draw(42, "random_split", r[SOURCE_ROW[0]], r[SOURCE_ROW[1]]) < 0.7 else "test")
-        for r in limited
-    )
-    got = Counter(map(tuple, recommender.random_split_listens(spark, data_dir).collect()))
-    assert got == want
-    n = len(limited)
-    assert abs(sum(v for k, v in want.items() if k[3] == "train") - 0.7 * n) <= 5 * math.sqrt(0.21 * n) + 1
+def test_share_of_training_rows(assigned):
+    n = sum(assigned.values())
+    train = sum(count for row, count in assigned.items() if row[3] == "train")
+    assert abs(train - 0.7 * n) <= 5 * math.sqrt(0.21 * n) + 1
 
 
-def test_random_split_ignores_scan_splitting(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
-    first = Counter(map(tuple, recommender.random_split_listens(spark, data_dir).collect()))
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-    try:
-        second = Counter(map(tuple, recommender.random_split_listens(spark, data_dir).collect()))
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert first == second
+@pytest.mark.parametrize("files", [1, 4])
+def test_storage_does_not_change_the_split(spark, data_root, scratch_dir, assigned, files):
+    source = os.path.join(data_root, "sf0.01")
+    for table in TABLES:
+        read_table(spark, source, table).write.parquet(f"{scratch_dir}/{table}.parquet")
+    read_table(spark, source, "listens").repartition(files).write.parquet(f"{scratch_dir}/listens.parquet")
+    assert split_rows(spark, scratch_dir) == assigned
 
 
 def test_exact_repeats_draw_independently(spark, data_root):
-    data_dir = os.path.join(data_root, "odd")
-    if not os.path.isdir(data_dir):
-        return
-    rows = Counter(map(tuple, recommender.random_split_listens(spark, data_dir).collect()))
-    repeated = Counter((u, s, p) for (u, s, p, _), n in rows.items() for _ in range(n))
-    both = {k for k, n in repeated.items() if n > 1 and (k + ("train",)) in rows and (k + ("test",)) in rows}
+    rows = split_rows(spark, os.path.join(data_root, "odd"))
+    both = [row for row in rows if row[3] == "train" and (*row[:3], "test") in rows]
     assert both, "some exact repeats should land on both sides"
