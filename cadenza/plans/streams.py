@@ -1,8 +1,8 @@
 """Jobs that run the incremental ingest over a data folder.
 
-Each run processes whatever input is available and stops.  Given the same
-``output`` and ``checkpoint`` folders, a later run resumes where the last one
-stopped; without them a fresh pair is made below the checkpoint folder.
+Each run processes whatever input is available and stops.  Progress is recorded
+beside the ``output``, so a later run with the same output resumes where the last
+one stopped; without an output a fresh one is made below the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,9 +33,8 @@ def stream_clean_listens(
     source: str | None = None,
 ) -> DataFrame:
     """Clean play counts incrementally; returns the clean table as committed so far."""
-    base = run_folder(spark, "stream_clean_listens") if output is None or checkpoint is None else None
-    output = output or f"{base}/clean"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    output = output or f"{run_folder(spark, 'stream_clean_listens')}/clean"
+    checkpoint = checkpoint or f"{output}-checkpoint"
     excluded = load_unresolved(spark, data_dir).select("song_id")
     query = clean_listens_stream(spark, source or listens_source(data_dir), excluded, output, checkpoint)
     run_to_completion(query)
@@ -50,10 +49,9 @@ def stream_song_popularity(
     checkpoint: str | None = None,
 ) -> DataFrame:
     """Running per-song counts over the incrementally cleaned listens."""
-    base = run_folder(spark, "stream_song_popularity")
-    clean_output = clean_output or f"{base}/clean"
-    stream_clean_listens(spark, data_dir, clean_output, f"{clean_output}-checkpoint")
-    output = output or f"{base}/popularity"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    output = output or f"{run_folder(spark, 'stream_song_popularity')}/popularity"
+    clean_output = clean_output or f"{output}-clean"
+    stream_clean_listens(spark, data_dir, clean_output)
+    checkpoint = checkpoint or f"{output}-checkpoint"
     run_to_completion(song_popularity_stream(spark, clean_output, output, checkpoint))
     return latest_song_popularity(spark, output)

@@ -18,8 +18,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     for reports that fit one task.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.csv(path, schema=df.schema, header=True, mode="FAILFAST")
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("overwrite").options(header=True, **spaces).csv(path)
+    return df.sparkSession.read.csv(path, schema=df.schema, header=True, mode="FAILFAST", **spaces)
 
 
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:

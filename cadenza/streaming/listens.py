@@ -39,7 +39,7 @@ def clean_listens_stream(
     excluded_songs: DataFrame,
     output: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = 1000,
     continuous: bool = False,
 ) -> StreamingQuery:
     """Start appending cleaned rows of new files under ``source`` to ``output``.
