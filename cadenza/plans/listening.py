@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.activity import (
@@ -28,6 +28,7 @@ from cadenza.operators.activity import (
     user_activity as user_activity_of,
 )
 from cadenza.operators.cleaning import clean_listens as exclude_unresolved_songs
+from cadenza.operators.columns import append_rows
 from cadenza.operators.joins import keep_keys
 from cadenza.plans.common import (
     load_accepted,
@@ -35,9 +36,8 @@ from cadenza.plans.common import (
     load_listens,
     load_mismatches,
     load_unresolved,
-    log,
 )
-from cadenza.session import run_folder
+from cadenza.session import read_table, run_folder
 from cadenza.sources.sinks import write_csv, write_parquet
 
 # --- reference SQL -----------------------------------------------------------
@@ -134,6 +134,31 @@ SELECT (SELECT count(*) FROM ({PARSED_MISMATCHES_SQL}) m) AS logged,
        (SELECT count(DISTINCT song_id) FROM ({CLEAN_LISTENS_SQL}) c) AS songs_after
 """
 
+TOP_SONGS_BY_LISTENERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY user_count DESC, song_id) AS INTEGER) AS position, song_id, user_count
+FROM (SELECT song_id, count(*) AS user_count FROM ({CLEAN_LISTENS_SQL}) c GROUP BY song_id) s
+ORDER BY user_count DESC, song_id LIMIT 10
+"""
+
+LISTENING_ACTIVITY_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_LISTENS_SQL}),
+u AS (SELECT count(*) AS n, sum(plays) AS p FROM c GROUP BY user_id),
+s AS (SELECT count(*) AS n, sum(plays) AS p FROM c GROUP BY song_id),
+m AS (SELECT 'songs_per_user' AS measure, n AS x FROM u UNION ALL SELECT 'plays_per_user', p FROM u
+      UNION ALL SELECT 'users_per_song', n FROM s UNION ALL SELECT 'plays_per_song', p FROM s)
+SELECT measure, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS stddev,
+       CAST(min(x) AS BIGINT) AS min, CAST(max(x) AS BIGINT) AS max FROM m GROUP BY measure
+"""
+
+ARTIST_POPULARITY_SQL = f"""
+WITH o AS (SELECT DISTINCT song_id, artist_id FROM song_meta),
+n AS (SELECT artist_id, min(artist_name) AS artist_name FROM song_meta GROUP BY artist_id),
+j AS (SELECT c.*, o.artist_id FROM ({CLEAN_LISTENS_SQL}) c LEFT JOIN o ON c.song_id = o.song_id),
+g AS (SELECT artist_id, count(DISTINCT song_id) AS songs, count(DISTINCT user_id) AS listeners,
+             count(*) AS listens, CAST(sum(plays) AS BIGINT) AS plays FROM j GROUP BY artist_id)
+SELECT g.artist_id, n.artist_name, songs, listeners, listens, plays FROM g LEFT JOIN n ON g.artist_id = n.artist_id
+"""
+
 # --- jobs --------------------------------------------------------------------
 
 
@@ -157,13 +182,16 @@ def clean_listens(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Reads the listening table with its fixed schema, parses both logs, removes
     rows of excluded songs and overwrites the clean table at ``output``.  Row
-    counts before and after are logged.  Returns the landed table.
+    counts before and after, gathered during the write, are reported in a small
+    table beside it (``<output>-report``).  Returns the landed table.
     """
     target = output or f"{run_folder(spark, 'clean_listens')}/listens"
-    raw = load_listens(spark, data_dir)
+    before, after = Observation("rows_before"), Observation("rows_after")
+    raw = load_listens(spark, data_dir).observe(before, F.count(F.lit(1)).alias("rows"))
     clean = exclude_unresolved_songs(raw, load_unresolved(spark, data_dir))
-    landed = write_parquet(clean, target)
-    log.info("clean_listens: %d rows before, %d after", raw.count(), landed.count())
+    landed = write_parquet(clean.observe(after, F.count(F.lit(1)).alias("rows")), target)
+    counts = [("before", before.get["rows"]), ("after", after.get["rows"])]
+    write_parquet(spark.createDataFrame(counts, "stage string, rows long"), f"{target}-report")
     return landed
 
 
@@ -189,6 +217,57 @@ def top_songs_after_cleaning(spark: SparkSession, data_dir: str, n: int = 10) ->
     return top_songs(song_popularity_of(load_clean_listens(spark, data_dir)), "play_count", n)
 
 
+def top_songs_by_listeners(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` songs with most listener rows once plays of excluded songs are removed."""
+    leaders = top_songs(song_popularity_of(load_clean_listens(spark, data_dir)), "user_count", n)
+    return leaders.select("position", "song_id", "user_count")
+
+
+def listening_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum of songs and plays per user, and of users and plays per song."""
+    clean = load_clean_listens(spark, data_dir)
+    users, songs = user_activity_of(clean), song_popularity_of(clean)
+    measures = (
+        ("songs_per_user", users, "song_count"),
+        ("plays_per_user", users, "play_count"),
+        ("users_per_song", songs, "user_count"),
+        ("plays_per_song", songs, "play_count"),
+    )
+    parts = [
+        counts.agg(
+            F.lit(name).alias("measure"),
+            F.count(column).alias("count"),
+            F.avg(column).alias("mean"),
+            F.stddev_samp(column).alias("stddev"),
+            F.min(column).alias("min"),
+            F.max(column).alias("max"),
+        )
+        for name, counts, column in measures
+    ]
+    return append_rows(*parts)
+
+
+def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs, listeners, rows and plays of each artist; songs without metadata share the null artist."""
+    metadata = read_table(spark, data_dir, "song_meta")
+    owners = metadata.select("song_id", "artist_id").distinct()
+    names = metadata.groupBy("artist_id").agg(F.min("artist_name").alias("artist_name"))
+    counted = (
+        load_clean_listens(spark, data_dir)
+        .join(owners, "song_id", "left")
+        .groupBy("artist_id")
+        .agg(
+            F.countDistinct("song_id").alias("songs"),
+            F.countDistinct("user_id").alias("listeners"),
+            F.count(F.lit(1)).alias("listens"),
+            F.sum("plays").alias("plays"),
+        )
+    )
+    return counted.join(names, "artist_id", "left").select(
+        "artist_id", "artist_name", "songs", "listeners", "listens", "plays"
+    )
+
+
 def top_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` listeners with most song rows and the ``n`` with most plays."""
     return top_users_of(user_activity_of(load_listens(spark, data_dir)), n)
@@ -218,7 +297,7 @@ def user_listening_history(
 
 
 def export_song_popularity_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = True
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Per-song listener and play counts of clean listens, written as CSV with a header."""
     target = output or f"{run_folder(spark, 'song_popularity_csv')}/song_popularity"

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from cadenza.plans import catalog, genres, listening, recommender, streams
+from cadenza.plans import catalog, genres, landing, listening, recommender, streams
 from conftest import assert_same_rows
 
 CASES = [
@@ -66,6 +66,12 @@ CASES = [
     (recommender.popular_recommendation_hits, recommender.POPULAR_RECOMMENDATION_HITS_SQL),
     (recommender.popularity_rmse, recommender.POPULARITY_RMSE_SQL),
     (recommender.activity_histogram, recommender.ACTIVITY_HISTOGRAM_SQL),
+    (recommender.random_split_listens, recommender.RANDOM_SPLIT_SQL),
+    (recommender.limited_cardinalities, recommender.LIMITED_CARDINALITIES_SQL),
+    (listening.top_songs_by_listeners, listening.TOP_SONGS_BY_LISTENERS_SQL),
+    (listening.listening_activity_summary, listening.LISTENING_ACTIVITY_SUMMARY_SQL),
+    (listening.artist_popularity, listening.ARTIST_POPULARITY_SQL),
+    (landing.land_play_counts, landing.LAND_PLAY_COUNTS_SQL),
     (streams.stream_clean_listens, listening.CLEAN_LISTENS_SQL),
     (streams.stream_song_popularity, listening.CLEAN_SONG_POPULARITY_SQL),
 ]

@@ -227,10 +227,10 @@ def confusion_rows(spark, tp, fp, fn, tn):
 
 
 def test_binary_metrics_counts(spark):
-    row = binary_metrics(confusion_rows(spark, 159, 401, 3955, 78145)).first()
-    assert (row.tp, row.fp, row.fn, row.tn, row.total) == (159, 401, 3955, 78145, 82660)
-    assert row.precision == pytest.approx(0.283929, abs=1e-6)
-    assert row.recall == pytest.approx(0.038649, abs=1e-6)
+    row = binary_metrics(confusion_rows(spark, 30, 10, 20, 140)).first()
+    assert (row.tp, row.fp, row.fn, row.tn, row.total) == (30, 10, 20, 140, 200)
+    assert row.precision == pytest.approx(0.75)
+    assert row.recall == pytest.approx(0.6)
 
 
 def test_threshold_is_strict(spark):
