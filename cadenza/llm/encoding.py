@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ END_ID = 0
 WORD_SPACE = "Ġ"
 # A space followed by white space or by nothing belongs to a longer run: such a text is not cut.
 OPEN_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
-# Words encoded in one call.
-WORDS_PER_CALL = 2000
+# Words that are encoded as one text, and such texts in one call: encodings take much memory until read.
+WORDS_PER_TEXT, TEXTS_PER_CALL = 2000, 16
 
 
 def default_tokenizer() -> str:
@@ -42,8 +43,8 @@ def tokenizer_json(path: str | None = None) -> str:
 def ragged(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The pieces ``flat[start : start + length]`` one after another."""
     ends = np.cumsum(lengths)
-    steps = np.repeat(starts - (ends - lengths), lengths)
-    steps += np.arange(len(steps))
+    steps = np.repeat((starts - (ends - lengths)).astype(np.int32), lengths)
+    steps += np.arange(len(steps), dtype=np.int32)
     return flat[steps]
 
 
@@ -51,14 +52,14 @@ def joined(encodings: list) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a list of encodings, and the number of ids of each."""
     parts = [e.ids for e in encodings]
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    flat = np.fromiter((i for ids in parts for i in ids), np.uint32, int(lengths.sum()))
+    flat = np.fromiter(chain.from_iterable(parts), np.uint32, int(lengths.sum()))
     return flat, lengths
 
 
 class TextEncoder:
     """Encodes arrays of texts; control strings inside a text count as ordinary text."""
 
-    def __init__(self, vocabulary: str, memo_words: int = 400_000):
+    def __init__(self, vocabulary: str, memo_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
@@ -80,8 +81,9 @@ class TextEncoder:
     def _learn(self, words: pa.Array) -> None:
         """Encode new words, each with the space before it, and remember them."""
         texts = words.to_pylist()
-        calls = [" " + " ".join(texts[i : i + WORDS_PER_CALL]) for i in range(0, len(texts), WORDS_PER_CALL)]
-        ids, _ = self._whole(calls)
+        lines = [" " + " ".join(texts[i : i + WORDS_PER_TEXT]) for i in range(0, len(texts), WORDS_PER_TEXT)]
+        calls = [lines[i : i + TEXTS_PER_CALL] for i in range(0, len(lines), TEXTS_PER_CALL)]
+        ids = np.concatenate([self._whole(call)[0] for call in calls])
         first = np.flatnonzero(self.opens_word[ids])
         if len(first) != len(texts):
             raise ValueError("this vocabulary does not mark the space that starts a word")
@@ -103,14 +105,14 @@ class TextEncoder:
         head_ids, head_lengths = self._whole(pc.if_else(uncut, texts, pieces.take(pa.array(heads))).to_pylist())
 
         coded = pieces.dictionary_encode()
+        if len(self.words) > self.memo_words:
+            self._forget()
         known = pc.index_in(coded.dictionary, value_set=self.words)
+        places = pc.fill_null(known, -1).to_numpy(zero_copy_only=False).copy()
         if known.null_count:
-            if len(self.words) > self.memo_words:
-                self._forget()
-                known = pc.index_in(coded.dictionary, value_set=self.words)
+            places[places < 0] = np.arange(known.null_count) + len(self.words)
             self._learn(coded.dictionary.filter(pc.is_null(known)))
-            known = pc.index_in(coded.dictionary, value_set=self.words)
-        word = known.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
+        word = places[coded.indices.to_numpy()]
         starts, lengths = self.starts[word], self.lengths[word]
         starts[heads] = len(self.flat) + np.cumsum(head_lengths) - head_lengths
         lengths[heads] = head_lengths
