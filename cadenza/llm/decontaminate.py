@@ -207,7 +207,6 @@ def find_passages(
     and wordless texts hold and match nothing; rows that repeat id and text share
     their passages.  Items without an id are not searched.
     """
-    spark = documents.sparkSession
     gap = window + 2 * slop + 1
     windows = landed(benchmark_windows(benchmark.where("item_id is not null"), window), "benchmark-windows")
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
@@ -231,7 +230,7 @@ def find_passages(
     found = passages[0]
     for more in passages[1:]:
         found = found.unionByName(more)
-    return listed, found.select(*found.columns) if spark else found
+    return listed, found
 
 
 def id_key(column: str = "doc_id"):
