@@ -12,11 +12,13 @@ import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.activity import combine_single_rows
-from cadenza.operators.labels import weight_classes
+from cadenza.operators.joins import bounded, exclude_keys
+from cadenza.operators.labels import complete_rows, weight_classes
 from cadenza.operators.metrics import auroc, binary_metrics, multiclass_metrics
 from cadenza.operators.models import (
     apply_projection,
@@ -33,8 +35,19 @@ from cadenza.operators.models import (
     with_vector,
 )
 from cadenza.operators.resample import downsample_majority, rebalance_classes, upsample_minority
-from cadenza.plans.genres import DRAW_KEY, VECTOR_KEY, landed_labelled_vectors, numbered, multiclass_split, split_vectors
+from cadenza.plans.catalog import load_feature_family
+from cadenza.plans.common import load_clean_labels, load_genre_codes
+from cadenza.plans.genres import (
+    DRAW_KEY,
+    VECTOR_KEY,
+    coded_vectors,
+    landed_labelled_vectors,
+    multiclass_split,
+    numbered,
+    split_vectors,
+)
 from cadenza.session import run_folder
+from cadenza.sources.features import feature_columns
 from cadenza.sources.sinks import write_parquet
 
 SAMPLINGS = ("none", "downsample", "upsample")
@@ -312,3 +325,29 @@ def multiclass_class_balance(spark: SparkSession, data_dir: str, seed: int = 42)
     total = F.sum("count").over(Window.partitionBy("sample"))
     counts = codes.groupBy("sample", "code").agg(F.count(F.lit(1)).alias("count"))
     return counts.withColumn("total", total).withColumn("ratio", F.col("count") / F.col("total"))
+
+
+def predict_missing_genres(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 42) -> DataFrame:
+    """Whole job: a genre, with its probability, for every track that has features but no clean label.
+
+    The forest learns from all labelled tracks, rebalanced by class.  Tracks with a
+    null feature are left out.  The predicted labels are written to ``output`` and
+    returned as read back.
+    """
+    base = run_folder(spark, "predict_missing_genres")
+    labelled = write_parquet(coded_vectors(spark, data_dir), f"{base}/labelled")
+    rebalanced = write_parquet(rebalance_classes(labelled, VECTOR_KEY, "code", seed=2020), f"{base}/train")
+    model = fit(forest(seed=seed, label="code"), rebalanced)
+
+    family = load_feature_family(spark, data_dir)
+    columns = feature_columns(family)
+    complete = complete_rows(family, columns).distinct()
+    unlabelled = exclude_keys(complete, load_clean_labels(spark, data_dir), "track_id")
+    vectors = unlabelled.select("track_id", F.array(*[F.col(c).cast("double") for c in columns]).alias("features"))
+    guessed = model.transform(with_vector(vectors)).select(
+        "track_id",
+        F.col("prediction").cast("int").alias("code"),
+        F.array_max(vector_to_array("probability")).alias("probability"),
+    )
+    names = bounded(load_genre_codes(spark, data_dir), 100_000)
+    return write_parquet(guessed.join(names, "code").select("track_id", "genre", "probability"), output or f"{base}/predicted")

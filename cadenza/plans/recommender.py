@@ -41,6 +41,7 @@ from cadenza.operators.recommend import (
     score_pairs,
     with_codes,
 )
+from cadenza.operators.similar import similar_songs as similar_of
 from cadenza.operators.splits import (
     cold_user_rows as cold_rows_of,
     holdout_split as holdout_of,
@@ -74,6 +75,17 @@ UNION ALL
 SELECT 'limited', count(*), count(DISTINCT user_id), count(DISTINCT song_id) FROM ({LIMIT_LISTENS_SQL}) l
 """
 
+SIMILAR_SONGS_SQL = f"""
+WITH h AS (SELECT DISTINCT user_id, song_id FROM ({LIMIT_LISTENS_SQL}) l),
+n AS (SELECT song_id, count(*) AS listeners FROM h GROUP BY song_id),
+p AS (SELECT a.song_id, b.song_id AS other_song_id, count(*) AS shared_users
+      FROM h a JOIN h b ON a.user_id = b.user_id AND a.song_id <> b.song_id GROUP BY ALL HAVING count(*) >= 2),
+s AS (SELECT p.*, shared_users / (x.listeners + y.listeners - shared_users) AS similarity
+      FROM p JOIN n x ON p.song_id = x.song_id JOIN n y ON p.other_song_id = y.song_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY similarity DESC, other_song_id) AS position FROM s)
+SELECT song_id, CAST(position AS INTEGER) AS position, other_song_id, shared_users, similarity FROM r WHERE position <= 10
+"""
+
 HOLDOUT_SPLIT_SQL = f"""
 SELECT *, CASE WHEN starts_with(user_id, '0') OR right(song_id, 1) IN ('0', '1', '2', '3', '4')
                THEN 'test' ELSE 'train' END AS split
@@ -399,6 +411,11 @@ def limited_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return cardinalities_of([("active_users", active), ("limited", keep_frequent(active, "song_id", 5))])
 
 
+def similar_songs(spark: SparkSession, data_dir: str, n: int = 10, min_shared: int = 2) -> DataFrame:
+    """The ``n`` songs whose listeners overlap most with those of each song."""
+    return similar_of(limited_rows(spark, data_dir), n, min_shared)
+
+
 # --- factor model -------------------------------------------------------------
 
 

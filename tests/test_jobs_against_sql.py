@@ -68,6 +68,7 @@ CASES = [
     (recommender.activity_histogram, recommender.ACTIVITY_HISTOGRAM_SQL),
     (recommender.random_split_listens, recommender.RANDOM_SPLIT_SQL),
     (recommender.limited_cardinalities, recommender.LIMITED_CARDINALITIES_SQL),
+    (recommender.similar_songs, recommender.SIMILAR_SONGS_SQL),
     (listening.top_songs_by_listeners, listening.TOP_SONGS_BY_LISTENERS_SQL),
     (listening.listening_activity_summary, listening.LISTENING_ACTIVITY_SUMMARY_SQL),
     (listening.artist_popularity, listening.ARTIST_POPULARITY_SQL),
