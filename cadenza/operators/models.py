@@ -133,9 +133,6 @@ def cross_validate(
     Grid points should be listed so that, among equal scores, the preferred
     one comes first: the first maximum wins.  Returns ``(metrics, model)``.
     """
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
-    )
     spark, path = train.sparkSession, f"{run_folder(train.sparkSession, 'cross_validation')}/rows"
     track_folds(train, folds, seed).write.parquet(path)
 
@@ -143,9 +140,12 @@ def cross_validate(
         point, held_out = task
         data = with_vector(spark.read.parquet(path))
         model = estimator.fit(data.where(F.col("fold") != held_out), dict(point))
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
+        )
         return evaluator.evaluate(model.transform(data.where(F.col("fold") == held_out)))
 
-    # Plain threads have Spark properties of their own, and each task a query plan of its own.
+    # Plain threads have Spark properties of their own, and each task a query plan and an evaluator of its own.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         scores = list(pool.map(fold_auroc, [(point, k) for point in grid for k in range(folds)]))
     metrics = [fmean(scores[i : i + folds]) for i in range(0, len(scores), folds)]
