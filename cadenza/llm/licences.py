@@ -34,6 +34,13 @@ NOTICES = {
         "Licensed under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
+    "Copyright": (
+        "All rights reserved.",
+        "Copyright (c) 2020 The Authors. All rights reserved.",
+        "Copyright 2020 by the contributors",
+        "Copyright (c) the original authors and contributors",
+        "No part of this publication may be reproduced without the prior written permission of the publisher.",
+    ),
     "Creative Commons": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
@@ -70,13 +77,17 @@ EXCERPT_WORDS, FALSE_ALARMS = 4, 0.0005
 # Share of a paragraph's words that one notice of the family must hold, or the other way round.
 MIN_SIMILARITY = 0.7
 
+# A copyright mark and its year, in the words of a paragraph; the holder's name may be anything.
+DATED_COPYRIGHT = r"(^| )copyright( c| copyright)* (19|20)\d\d( |$)"
+
 # Slots that words and word pairs are hashed to.
 SLOTS = 1 << 14
 
 
 def words_of(text: Column) -> Column:
-    """Words of a paragraph in lower case."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Words of a paragraph in lower case; the copyright sign counts as the word."""
+    plain = F.replace(F.lower(text), F.lit("©"), F.lit(" copyright "))
+    return F.filter(F.split(plain, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def with_features(paragraphs: DataFrame) -> DataFrame:
@@ -95,7 +106,7 @@ def paragraphs_of(documents: DataFrame) -> DataFrame:
 
 
 def _excerpts(spark: SparkSession) -> DataFrame:
-    """Whole notices, and every beginning and end of them."""
+    """Whole notices, every beginning and end of them, and dated copyright marks."""
     rows = []
     for label, family in enumerate(FAMILIES[1:], 1):
         for notice in NOTICES[family]:
@@ -103,6 +114,9 @@ def _excerpts(spark: SparkSession) -> DataFrame:
             cuts = range(EXCERPT_WORDS, len(words))
             rows += [(float(label), notice)] * (1 + len(words))
             rows += [(float(label), " ".join(words[:n])) for n in cuts] + [(float(label), " ".join(words[-n:])) for n in cuts]
+    # The holder's name tells nothing, so dated marks are learned without one.
+    label = float(FAMILIES.index("Copyright"))
+    rows += [(label, f"{mark} {year}") for year in range(1970, 2040) for mark in ("Copyright", "Copyright (c)", "Copyright ©") * 2]
     return spark.createDataFrame(rows, "label double, text string").select("label", words_of(F.col("text")).alias("words"))
 
 
@@ -120,7 +134,10 @@ def notice_probability() -> Column:
 
 
 def similarity(words: Column, family: Column) -> Column:
-    """Largest share of words in common between a paragraph and a notice of the family, over the shorter of both."""
+    """Largest share of words in common between a paragraph and a notice of the family, over the shorter of both.
+
+    A dated copyright mark is a whole notice, whoever holds the right.
+    """
     per_family = []
     for name in NOTICES:
         shares = []
@@ -128,6 +145,8 @@ def similarity(words: Column, family: Column) -> Column:
             own = F.array_distinct(words_of(F.lit(notice)))
             shorter = F.least(F.size(own), F.size(F.array_distinct(words)))
             shares.append(F.size(F.array_intersect(words, own)) / F.greatest(shorter, F.lit(EXCERPT_WORDS)))
+        if name == "Copyright":
+            shares.append(F.concat_ws(" ", words).rlike(DATED_COPYRIGHT).cast("double"))
         per_family.append((name, F.greatest(*shares)))
     chosen = F.lit(0.0)
     for name, share in per_family:

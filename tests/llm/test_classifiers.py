@@ -99,19 +99,29 @@ def test_language_of_odd_texts(spark, documents, odd_rows):
 
 def test_licence_notices(spark, documents, small_dir, mid_dir):
     table = spark.read.parquet(f"{mid_dir}/documents.parquet")
-    notice = r"(?m)^(Licensed under|Released under|This work is licensed)"
+    notice = r"(?m)^(Licensed under|Released under|This work is licensed|All rights reserved)"
     want = {r.doc_id for r in table.where(F.col("text").rlike(notice)).collect()}
     found = document_licences(spark, mid_dir).where("confirmed").collect()
     assert {r.doc_id for r in found} == want
     model = learn_licences(table)
-    # Notices made up from public licence names.
+    # Notices made up for the test from public licence names and invented holders.
     rows = [
         (1, "intro\n\nReleased under the MIT License.\nmore"),
         (2, "This file is licensed under the Apache License, Version 2.0"),
         (3, "He lost his driving license on the way to the apache village."),
         (4, None),
         (5, ""),
+        (6, "All rights reserved."),
+        (7, "Copyright (c) 2019 Example Press"),
+        (8, "© 2021 Jo Sample and others"),
+        (9, "All seats were reserved, and all of them had the right to stay."),
     ]
     confirmed = find_licences(documents(rows), model).where("confirmed").collect()
-    assert {(r.doc_id, r.paragraph, r.family) for r in confirmed} == {(1, 2, "MIT"), (2, 0, "Apache")}
+    assert {(r.doc_id, r.paragraph, r.family) for r in confirmed} == {
+        (1, 2, "MIT"),
+        (2, 0, "Apache"),
+        (6, 0, "Copyright"),
+        (7, 0, "Copyright"),
+        (8, 0, "Copyright"),
+    }
     assert find_licences(documents([]), model).count() == 0
