@@ -37,6 +37,20 @@ def in_fold(id_col: str, folds: int, held_out: int) -> Column:
     return F.coalesce(fold(id_col, folds) == held_out, F.lit(False))
 
 
+def learning_labels(labels: DataFrame, label_col: str, folds: int, held_out: int) -> DataFrame:
+    """Every label outside the held-out fold: doc_id, label.
+
+    Rows without an id or a label are left out; a document labelled more than
+    once takes its largest label.
+    """
+    return (
+        labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isNotNull())
+        .where(~in_fold("doc_id", folds, held_out))
+        .groupBy("doc_id")
+        .agg(F.max(F.col(label_col)).cast("int").alias("label"))
+    )
+
+
 def labelled_sample(
     documents: DataFrame,
     labels: DataFrame,
@@ -48,18 +62,11 @@ def labelled_sample(
     """At most ``max_rows`` labelled documents outside the held-out fold: doc_id, text, label.
 
     The sample takes the labels whose hashed ids are smallest, so it is the same
-    on every run and spread over the whole table.  Rows without an id or a label
-    are left out; a document labelled more than once takes its largest label.
-    Because the sample is bounded, its ids can be broadcast to the documents.
+    on every run and spread over the whole table.  Because the sample is bounded,
+    its ids can be broadcast to the documents.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isNotNull())
-        .where(~in_fold("doc_id", folds, held_out))
-        .groupBy("doc_id")
-        .agg(F.max(F.col(label_col)).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    every = learning_labels(labels, label_col, folds, held_out)
+    chosen = every.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id")
 

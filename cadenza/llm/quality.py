@@ -4,7 +4,8 @@ From labelled documents come preference pairs, each of a better and a worse
 text.  In the Bradley-Terry model the chance that one text beats another is the
 logistic function of the difference of their scores, so a logistic regression
 without intercept on feature differences learns the weights of a linear score.
-Documents are then accepted above a quantile of the scores.
+Documents are then accepted above a quantile of the scores of all labelled
+documents; only the weights are learned from a sample.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import documents_of, in_fold, labelled_sample
+from cadenza.llm.common import documents_of, in_fold, labelled_sample, landed, learning_labels
+from cadenza.operators.ordering import global_positions
 
 # Documents with crc32(doc_id) mod FOLDS equal to HELD_OUT are never learned from.
 FOLDS, HELD_OUT = 4, 2
@@ -69,6 +71,35 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(raw, -500, 500)))
 
 
+def text_scores(judge: Callable[[np.ndarray], np.ndarray]):
+    """Column function that applies ``judge`` to the features of whole texts; null counts as empty."""
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            features = [quality_features(t or "") for t in texts]
+            yield pd.Series(judge(np.array(features).reshape(-1, 6)))
+
+    return score
+
+
+def acceptance_threshold(
+    documents: DataFrame, labels: DataFrame, weights: np.ndarray, folds: int = FOLDS, held_out: int = HELD_OUT
+) -> float:
+    """Score that splits all labelled documents outside the held-out fold at their share of poor texts.
+
+    With n poor texts it lies midway between the n-th and the next smallest
+    score, found by a distributed sort.
+    """
+    learned = documents.where(~in_fold("doc_id", folds, held_out))
+    # Scored before the join, so that texts are not exchanged.
+    scores = learned.select("doc_id", text_scores(lambda features: features @ weights)("text").alias("score"))
+    judged = landed(scores.join(learning_labels(labels, "quality", folds, held_out), "doc_id"), "labelled-scores")
+    poor = judged.where("label != 1").count()
+    placed = global_positions(judged.select("score", "doc_id"), [F.col("score"), F.col("doc_id")])
+    return placed.where(F.col("position").isin(poor - 1, poor)).agg(F.avg("score")).first()[0]
+
+
 def learn_quality(
     documents: DataFrame,
     labels: DataFrame,
@@ -77,10 +108,9 @@ def learn_quality(
     max_sample: int = MAX_SAMPLE,
     max_pairs: int = MAX_PAIRS,
 ) -> QualityModel:
-    """Learn from at most ``max_sample`` labelled documents (``quality`` 1 beats 0).
+    """Learn weights from at most ``max_sample`` labelled documents (``quality`` 1 beats 0).
 
-    The threshold is the quantile of the sample's scores at its share of poor
-    texts.  Without labels, or with only good ones, everything is accepted; with
+    The threshold comes from all of them.  Without labels, or with only good ones, everything is accepted; with
     only poor ones, nothing is.
     """
     features = F.udf(quality_features, "array<double>")
@@ -104,21 +134,12 @@ def learn_quality(
     )
     fitted = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-4, maxIter=100).fit(pairs)
     weights = fitted.coefficients.toArray()
-    scores = np.concatenate([good, poor]) @ weights
-    threshold = np.quantile(scores, len(poor) / len(scores), method="midpoint")
-    return QualityModel(tuple(weights.tolist()), float(threshold))
+    return QualityModel(tuple(weights.tolist()), acceptance_threshold(documents, labels, weights, folds, held_out))
 
 
 def quality_score(model: QualityModel):
-    """Column function that scores whole texts; null counts as empty."""
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            features = [quality_features(t or "") for t in texts]
-            yield pd.Series(model.scores(np.array(features).reshape(-1, 6)))
-
-    return score
+    """Column function that scores whole texts between 0 and 1."""
+    return text_scores(model.scores)
 
 
 def drop_poor(documents: DataFrame, model: QualityModel) -> DataFrame:

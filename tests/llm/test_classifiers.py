@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +63,17 @@ def test_poor_texts_are_dropped(documents, labelled, odd_rows):
     assert kept.columns == documents(odd_rows).columns and kept.count() > 0
 
 
+def test_acceptance_threshold_counts_every_labelled_text(labelled):
+    table, labels = labelled
+    model = learn_quality(table, labels, max_sample=24)
+    features = {r.doc_id: quality_features(r.text) for r in table.collect()}
+    known = {r.doc_id: r.quality for r in labels.dropna().collect() if r.doc_id in features and zlib.crc32(str(r.doc_id).encode()) % 4 != 2}
+    known |= {8: 0} if 8 in known else {}
+    scores = np.sort([np.dot(features[i], model.weights) for i in known])
+    poor = sum(q != 1 for q in known.values())
+    assert model.threshold == pytest.approx((scores[poor - 1] + scores[poor]) / 2)
+
+
 def test_insults_are_found(documents, labelled, odd_rows):
     table, labels = labelled
     model = learn_toxicity(table, labels)
