@@ -3,8 +3,8 @@
 A multinomial logistic regression with sparse weights over words and word pairs
 tells licence families apart.  It is trained on excerpts of well-known notices
 and on ordinary paragraphs of the documents themselves, which form the unknown
-class; the probability a notice needs is calibrated on ordinary paragraphs that
-the training has not seen.  Each prediction is then compared with the notices of
+class; the probability a notice needs is calibrated on all ordinary paragraphs
+that the training has not seen.  Each prediction is then compared with the notices of
 its family.
 """
 
@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import documents_of
+from cadenza.llm.common import documents_of, landed
 
 # Sentences of public licence notices, by family.
 NOTICES = {
@@ -70,7 +70,7 @@ NOTICES = {
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
 
-# Ordinary paragraphs learned from, and as many for calibration, at most.
+# Ordinary paragraphs learned from, at most.
 MAX_ORDINARY = 4_000
 # Shortest excerpt of a notice, in words; share of ordinary paragraphs that may pass for a notice.
 EXCERPT_WORDS, FALSE_ALARMS = 4, 0.0005
@@ -122,7 +122,7 @@ def _excerpts(spark: SparkSession) -> DataFrame:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """The fitted classifier, and the probability from which a notice is believed."""
+    """The fitted classifier, and the probability from which a notice is believed without confirmation."""
 
     classifier: LogisticRegressionModel
     believed: float
@@ -154,50 +154,72 @@ def similarity(words: Column, family: Column) -> Column:
     return chosen
 
 
+def nearest_notice() -> Column:
+    """Similarity of ``words`` to the nearest notice of any family."""
+    return F.greatest(*[similarity(F.col("words"), F.lit(name)) for name in NOTICES])
+
+
+def needed_probability(classifier: LogisticRegressionModel, paragraphs: DataFrame) -> float:
+    """Probability, at least one half, that no more than ``FALSE_ALARMS`` of the ordinary paragraphs exceed.
+
+    Ordinary are all paragraphs but those that both the classifier and the
+    comparison take for a notice.
+    """
+    judged = classifier.transform(with_features(paragraphs)).select("words", notice_probability().alias("notice"))
+    # Values up to one half count as one, so the exact percentile keeps few of them in memory.
+    likely = F.when(F.col("notice") <= 0.5, 0.5).when(nearest_notice() < MIN_SIMILARITY, F.col("notice"))
+    return judged.agg(F.percentile(likely, 1 - FALSE_ALARMS)).first()[0] or 0.5
+
+
 def learn_licences(documents: DataFrame) -> LicenceModel:
     """Train on notice excerpts and on a bounded sample of the documents' own paragraphs.
 
     The sample takes one paragraph each of the documents with the smallest hashed
-    ids.  Paragraphs that share most words with a notice are left out of it.
+    ids.  Paragraphs that share most words with a notice are left out of it.  All
+    other paragraphs calibrate the probability that a notice needs.
     """
     spark = documents.sparkSession
     some = documents.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(2 * MAX_ORDINARY)
     first = documents.join(F.broadcast(some), "doc_id").select("doc_id", F.split("text", "\n").alias("lines"))
-    line = F.element_at("lines", (F.pmod(F.xxhash64("doc_id"), F.size("lines")) + 1).cast("int"))
-    ordinary = first.select("doc_id", words_of(line).alias("words")).where(F.size("words") > 0)
-    nearest = F.greatest(*[similarity(F.col("words"), F.lit(name)) for name in NOTICES])
-    ordinary = ordinary.where(nearest < MIN_SIMILARITY)
     training = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(2)) == 0
-    unknown = ordinary.where(training).select(F.lit(0.0).alias("label"), "words")
-    rows = with_features(_excerpts(spark).unionByName(unknown))
+    chosen = first.where(training).withColumn("paragraph", F.pmod(F.xxhash64("doc_id"), F.size("lines")).cast("int"))
+    line = F.element_at("lines", F.col("paragraph") + 1)
+    ordinary = chosen.select("doc_id", "paragraph", words_of(line).alias("words")).where(F.size("words") > 0)
+    seen = landed(ordinary.where(nearest_notice() < MIN_SIMILARITY), "ordinary-paragraphs")
+    rows = with_features(_excerpts(spark).unionByName(seen.select(F.lit(0.0).alias("label"), "words")))
     classifier = LogisticRegression(
         family="multinomial", regParam=1e-4, elasticNetParam=0.5, maxIter=60, standardization=False
     ).fit(rows.coalesce(2))
-    unseen = classifier.transform(with_features(ordinary.where(~training)))
-    alarm = unseen.agg(F.percentile(notice_probability(), 1 - FALSE_ALARMS)).first()[0]
-    return LicenceModel(classifier, max(0.5, alarm or 0.0))
+    place = ["doc_id", "paragraph"]
+    unseen = paragraphs_of(documents.select("doc_id", "text")).join(F.broadcast(seen.select(place)), place, "left_anti")
+    return LicenceModel(classifier, needed_probability(classifier, unseen))
 
 
 def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """Paragraphs that read like a licence notice.
 
     Columns: doc_id, paragraph, family, probability, similarity, confirmed (the
-    comparison with the family's notices agrees), text.  Null and empty texts
+    comparison with the family's notices agrees), text.  A confirmed notice needs
+    no more than a probability above one half.  Null and empty texts
     have no paragraphs; rows that repeat an id are searched one by one.
     """
     judged = model.classifier.transform(with_features(paragraphs_of(documents.select("doc_id", "text"))))
-    believed = judged.withColumn("notice", notice_probability()).where(F.col("notice") > model.believed)
+    likely = judged.withColumn("notice", notice_probability()).where(F.col("notice") > 0.5)
     scores = F.slice(vector_to_array("probability"), 2, len(NOTICES))
     family = F.element_at(F.array(*map(F.lit, NOTICES)), F.array_position(scores, F.array_max(scores)).cast("int"))
-    named = believed.withColumn("family", family)
-    return named.select(
+    named = likely.withColumn("family", family)
+    compared = named.select(
         "doc_id",
         "paragraph",
         "family",
         F.col("notice").alias("probability"),
         similarity(F.col("words"), F.col("family")).alias("similarity"),
         "text",
-    ).select("doc_id", "paragraph", "family", "probability", "similarity", (F.col("similarity") >= MIN_SIMILARITY).alias("confirmed"), "text")
+    )
+    confirmed = F.col("similarity") >= MIN_SIMILARITY
+    return compared.where(confirmed | (F.col("probability") > model.believed)).select(
+        "doc_id", "paragraph", "family", "probability", "similarity", confirmed.alias("confirmed"), "text"
+    )
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

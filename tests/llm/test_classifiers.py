@@ -139,3 +139,11 @@ def test_licence_notices(spark, documents, small_dir, mid_dir):
         (8, 0, "Copyright"),
     }
     assert find_licences(documents([]), model).count() == 0
+
+
+def test_one_odd_line_does_not_raise_the_bar_for_notices(spark, documents):
+    # Texts made up for the test: one line of licence names among 6,000 ordinary ones.
+    lines = [" ".join(f"word{(i * 7 + k * k) % 113}" for k in range(12)) for i in range(30)]
+    untrained = spark.range(1000, 1100).where("pmod(xxhash64(id, 'training'), 2) = 1").first().id
+    rows = [(i, "\n".join(lines)) for i in range(200)] + [(untrained, "Apache Mozilla GNU BSD SPDX identifier")]
+    assert learn_licences(documents(rows)).believed == 0.5
