@@ -20,7 +20,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.draws import keyed_draw
@@ -58,11 +58,25 @@ def boosted_trees(max_iter: int = 20, max_depth: int = 5, step: float = 0.1, see
     )
 
 
+def without_summary(model):
+    """The model as read back from storage, where its training summary is not kept.
+
+    Tasks that score rows receive the whole model.  The summary of a binary
+    classifier refers to the Spark session, and a session that has ever collected
+    an ``Observation`` cannot be sent to a task, so scoring would fail.
+    """
+    if not getattr(model, "hasSummary", False):
+        return model
+    path = run_folder(SparkSession.active(), "fitted_model")
+    model.save(path)
+    return type(model).load(path)
+
+
 def fit(estimator, train: DataFrame):
     """Fit on persisted training rows and release them afterwards."""
     data = with_vector(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return estimator.fit(data)
+        return without_summary(estimator.fit(data))
     finally:
         data.unpersist()
 
@@ -139,7 +153,7 @@ def cross_validate(
     def fold_auroc(task: tuple[Mapping, int]) -> float:
         point, held_out = task
         data = with_vector(spark.read.parquet(path))
-        model = estimator.fit(data.where(F.col("fold") != held_out), dict(point))
+        model = without_summary(estimator.fit(data.where(F.col("fold") != held_out), dict(point)))
         evaluator = BinaryClassificationEvaluator(
             rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
         )

@@ -296,7 +296,7 @@ def best_model_report(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
 
 def multiclass_genre_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Whole multiclass job: codes, per-class split, rebalancing, forest, weighted metrics."""
-    split = multiclass_split(spark, data_dir, seed)
+    split = multiclass_split(spark, coded_vectors(spark, data_dir), seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     base = run_folder(spark, "multiclass_genre_forest")
@@ -315,7 +315,7 @@ def multiclass_genre_forest(spark: SparkSession, data_dir: str, seed: int = 42)
 
 def multiclass_class_balance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Rows and share of every genre code before the split, in training, in test and after rebalancing."""
-    split = multiclass_split(spark, data_dir, seed)
+    split = multiclass_split(spark, coded_vectors(spark, data_dir), seed)
     train = split.where(F.col("split") == "train").drop("split")
     path = f"{run_folder(spark, 'multiclass_class_balance')}/rebalanced"
     rebalanced = write_parquet(rebalance_classes(train, VECTOR_KEY, "code", seed=2020), path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.draws import binomial_cdf, sql_keyed_draw, sql_row_key
 from cadenza.operators.activity import combine_single_rows
+from cadenza.operators.joins import bounded
 from cadenza.operators.labels import (
     encode_labels as encode_with,
     genre_distribution as distribution_of,
@@ -293,6 +294,15 @@ def upsample_minority(
 
 
 def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled vectors whose genre has a code: ``track_id, genre, features, code``.
+
+    A track with two genres gives two rows, each with its own genre's code.
+    """
+    codes = bounded(load_genre_codes(spark, data_dir).select("genre", "code"), 100_000)
+    return prepare_labelled_vectors(spark, data_dir).join(codes, "genre").select("track_id", "genre", "features", "code")
+
+
+def vectors_of_coded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coded label rows with the features of their track: ``track_id, genre, features, code``.
 
     Each row of the coded labels (repeats kept; unmapped genres dropped) takes
@@ -304,16 +314,16 @@ def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.join(vectors, "track_id", "inner").select("track_id", "genre", "features", "code")
 
 
-def multiclass_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Coded vectors with an exact per-code 80/20 split, landed."""
-    coded = write_parquet(coded_vectors(spark, data_dir), f"{run_folder(spark, 'coded_vectors')}/vectors")
+def multiclass_split(spark: SparkSession, coded: DataFrame, seed: int = 42) -> DataFrame:
+    """``coded`` vectors with an exact per-code 80/20 split, landed."""
+    coded = write_parquet(coded, f"{run_folder(spark, 'coded_vectors')}/vectors")
     split = stratified_split_of(coded, "code", VECTOR_KEY, 0.8, seed, VECTOR_TIEBREAK)
     return write_parquet(split, f"{run_folder(spark, 'multiclass_split')}/split")
 
 
 def rebalance_classes(spark: SparkSession, data_dir: str, seed: int = 2020) -> DataFrame:
     """Multiclass training rows resampled per class toward the median class size."""
-    train = multiclass_split(spark, data_dir).where(F.col("split") == "train")
+    train = multiclass_split(spark, vectors_of_coded_labels(spark, data_dir)).where(F.col("split") == "train")
     return rebalance_with(train, VECTOR_KEY, "code", seed=seed).select("track_id", "code")
 
 
@@ -342,6 +352,6 @@ def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size-weighted F1, precision and recall of the binned class ``1 + floor(10 x) mod 21``."""
-    joined = coded_vectors(spark, data_dir)
+    joined = vectors_of_coded_labels(spark, data_dir)
     guess = (F.pmod(F.floor(F.col("features")[5] * 10), F.lit(21)) + 1).cast("int")
     return multiclass_metrics_of(joined.withColumn("prediction", guess), "code", "prediction")

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from cadenza.plans import catalog, genres, landing, listening, recommender, streams
-from conftest import assert_same_rows
+from sql_comparison import assert_same_rows
 
 CASES = [
     (listening.parse_mismatch_log, listening.PARSED_MISMATCHES_SQL),

@@ -8,13 +8,24 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cadenza.operators.limits import index_ids
 from cadenza.operators.metrics import auroc
-from cadenza.operators.models import apply_projection, pca_projection, scaled_pca, standardizer, apply_standardizer
+from cadenza.operators.models import (
+    apply_projection,
+    apply_standardizer,
+    fit,
+    forest,
+    logistic,
+    pca_projection,
+    scaled_pca,
+    score,
+    standardizer,
+)
 from cadenza.operators.recommend import fit_implicit_als, recommend_for_users, with_codes
-from cadenza.plans import classify, recommender
+from cadenza.plans import classify, genres, recommender
 
 
 def vectors(spark, n=300, seed=1):
@@ -237,3 +248,24 @@ def test_evaluation_lists_hold_each_song_once(spark, data_root):
     songs = scored.select("user_id", "song_id", "prediction").distinct()
     lists = {r.k: r.predicted for r in top_k_lists(songs, "prediction", [5], name="predicted").collect()}
     assert lists == {5: ["s1", "s2"]}
+
+
+def test_scoring_works_after_an_observation(spark):
+    """A session that has collected an observation cannot be serialised; models must not carry it to the tasks."""
+    df = vectors(spark)
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    for estimator in (logistic(), forest(num_trees=3)):
+        assert score(fit(estimator, df), df).where("probability between 0 and 1").count() == seen.get["rows"]
+
+
+def test_track_with_two_genres_gives_one_row_for_each(spark, monkeypatch):
+    vectors = spark.createDataFrame(
+        [("T1", "Rap", [1.0], 1), ("T1", "Rock", [1.0], 0), ("T2", "Rock", [2.0], 0), ("T3", "Uncoded", [3.0], 0)],
+        "track_id string, genre string, features array<double>, label int",
+    )
+    codes = spark.createDataFrame([("Rap", 14), ("Rock", 18)], "genre string, code int")
+    monkeypatch.setattr(genres, "prepare_labelled_vectors", lambda *_: vectors)
+    monkeypatch.setattr(genres, "load_genre_codes", lambda *_: codes)
+    rows = genres.coded_vectors(spark, "").select("track_id", "genre", "code").collect()
+    assert sorted(map(tuple, rows)) == [("T1", "Rap", 14), ("T1", "Rock", 18), ("T2", "Rock", 18)]
