@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.joins import keep_keys
 from cadenza.operators.ordering import global_positions
-from cadenza.session import cut_lineage
 
 
 def keep_frequent(df: DataFrame, key: str, more_than: int) -> DataFrame:
@@ -24,34 +23,12 @@ def keep_frequent(df: DataFrame, key: str, more_than: int) -> DataFrame:
 def limit_listens(df: DataFrame, users_more_than: int = 20, songs_more_than: int = 5) -> DataFrame:
     """One pass: keep users with more than the user limit, then songs above the song limit.
 
-    A user may fall back under the limit after songs are removed; see
-    ``activity_core`` for the fixpoint.
+    A user may fall back under the limit after songs are removed; ``activity_core``
+    in ``cadenza.operators.core`` goes on until none does.
     """
     return keep_frequent(keep_frequent(df, "user_id", users_more_than), "song_id", songs_more_than)
 
 
-def activity_core(df: DataFrame, users_more_than: int = 20, songs_more_than: int = 5) -> DataFrame:
-    """The largest subset where every user and every song is above its limit.
-
-    Repeats ``limit_listens`` until a pass removes nothing, which always happens:
-    every other pass makes the table smaller.  Each pass is
-    materialised in the checkpoint folder so the plan does not grow with the
-    number of passes.  Adds ``rounds``: passes made, the last one included.
-    """
-    current = cut_lineage(df)
-    size = current.count()
-    rounds = 0
-    while True:
-        rounds += 1
-        nxt = cut_lineage(limit_listens(current, users_more_than, songs_more_than))
-        nxt_size = nxt.count()
-        if nxt_size == size:
-            current = nxt
-            break
-        current, size = nxt, nxt_size
-    return current.withColumn("rounds", F.lit(rounds).cast("int"))
-
-
 def index_ids(df: DataFrame, column: str, kind: str) -> DataFrame:
     """Dense codes 0, 1, ... for the distinct values of ``column``, most rows first.
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from cadenza.functions.draws import sql_keyed_draw, sql_row_key
 from cadenza.operators.activity import cardinalities as cardinalities_of
 from cadenza.operators.activity import song_popularity, user_activity
+from cadenza.operators.core import activity_core as core_of
 from cadenza.operators.joins import bounded
-from cadenza.operators.limits import activity_core as core_of
 from cadenza.operators.limits import index_ids as index_of
 from cadenza.operators.limits import keep_frequent
 from cadenza.operators.limits import limit_listens as limit_of

@@ -10,7 +10,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators.limits import activity_core, index_ids
+from cadenza.operators.core import activity_core
+from cadenza.operators.limits import index_ids
 from cadenza.operators.models import cross_validate, logistic, track_folds
 from cadenza.operators.recommend import fit_implicit_als, recommend_for_users, with_codes
 from cadenza.plans import classify, genres, landing, listening, streams

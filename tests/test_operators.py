@@ -15,7 +15,8 @@ from cadenza.functions.draws import keyed_draw, row_key
 from cadenza.operators.activity import top_songs, top_user_coverage, user_activity
 from cadenza.operators.cleaning import clean_listens, unresolved_mismatches
 from cadenza.operators.labels import encode_labels, weight_classes, weights_by_class
-from cadenza.operators.limits import activity_core, index_ids, limit_listens
+from cadenza.operators.core import activity_core
+from cadenza.operators.limits import index_ids, limit_listens
 from cadenza.operators.metrics import (
     auroc,
     binary_metrics,
