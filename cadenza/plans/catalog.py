@@ -6,24 +6,34 @@ of the audio features (summaries and correlations).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.columns import rename_features, select_features, sort_rows
 from cadenza.operators.stats import (
     correlated_pairs,
     correlation_matrix,
     describe_columns,
     prune_correlated,
 )
-from cadenza.plans.common import MUSIC_TABLES, load_attribute_lines
+from cadenza.operators.wide import complete_vectors, vector_correlations
+from cadenza.plans.common import (
+    MUSIC_TABLES,
+    load_accepted,
+    load_attribute_lines,
+    load_genre_labels,
+    load_listens,
+    load_mismatches,
+)
 from cadenza.session import read_table, run_folder, table_path
 from cadenza.sources.attributes import attribute_catalog as catalog_of
 from cadenza.sources.attributes import attribute_types as types_of
 from cadenza.sources.features import feature_columns, load_feature_family as load_family
 from cadenza.sources.inventory import dataset_inventory as inventory_of
 from cadenza.sources.inventory import file_row_counts
+from cadenza.sources.inventory import key_coverage as coverage_of
 from cadenza.sources.schemas import SONG_METADATA, check_schema
-from cadenza.sources.sinks import write_parquet
+from cadenza.sources.sinks import write_csv, write_parquet
 
 # Feature family used for modelling, and the table that stores it.
 MODEL_FAMILY = "moments"
@@ -90,6 +100,27 @@ SELECT CAST(p AS INTEGER) AS position, feature FROM pos WHERE feature NOT IN (SE
 
 LOAD_SONG_METADATA_SQL = "SELECT * FROM song_meta"
 
+KEY_COVERAGE_SQL = """
+WITH keys AS (
+  SELECT 'song_meta' AS dataset, 'song' AS kind, song_id AS key FROM song_meta
+  UNION ALL SELECT 'listens', 'song', song_id FROM listens
+  UNION ALL SELECT 'song_mismatches', 'song', substr(line, 9, 18) FROM song_mismatches WHERE starts_with(line, 'ERROR: ')
+  UNION ALL SELECT 'accepted_matches', 'song', substr(line, 11, 18) FROM accepted_matches WHERE starts_with(line, '< ERROR: ')
+  UNION ALL SELECT 'track_features', 'track', substr(track_ref, 2, 18) FROM track_features
+  UNION ALL SELECT 'track_genres', 'track', track_id FROM track_genres
+), catalogue AS (
+  SELECT DISTINCT kind, key, true AS found FROM keys WHERE dataset IN ('song_meta', 'track_features')
+), songs AS (SELECT count(DISTINCT song_id) AS n FROM song_meta)
+SELECT dataset, count(*) AS rows, count(DISTINCT key) AS keys, count(DISTINCT CASE WHEN found THEN key END) AS known,
+       count(*) FILTER (found IS NULL) AS unknown_rows, any_value(n) AS unique_songs,
+       count(*) / nullif(any_value(n), 0) AS ratio
+FROM keys LEFT JOIN catalogue USING (kind, key) CROSS JOIN songs GROUP BY dataset
+"""
+
+NAMED_FEATURES_SQL = "SELECT {}, substr(track_ref, 2, 18) AS track_id FROM track_features".format(
+    ", ".join(f"moments_mean_{i + 1} AS feature_000{i}" for i in range(5))
+)
+
 DATASET_ROWS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS dataset, count(*) AS rows FROM {t}" for t in MUSIC_TABLES)
 
 # Per-file rows of the tables as stored in the folder (one file per table there).
@@ -144,6 +175,37 @@ def part_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_row_counts(spark, {t: table_path(data_dir, t) for t in MUSIC_TABLES})
 
 
+def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct keys of every keyed music table against the catalogue and its number of songs."""
+    songs = read_table(spark, data_dir, "song_meta").select("song_id")
+    tracks = load_feature_family(spark, data_dir).select("track_id")
+    datasets = {
+        "song_meta": ("song", songs),
+        "listens": ("song", load_listens(spark, data_dir).select("song_id")),
+        "song_mismatches": ("song", load_mismatches(spark, data_dir).select("song_id")),
+        "accepted_matches": ("song", load_accepted(spark, data_dir).select("song_id")),
+        "track_features": ("track", tracks),
+        "track_genres": ("track", load_genre_labels(spark, data_dir).select("track_id")),
+    }
+    coverage = coverage_of(datasets, {"song": songs, "track": tracks})
+    # The report has one row per table, so a window over all of it is small.
+    unique_songs = F.max(F.when(F.col("dataset") == "song_meta", F.col("keys"))).over(Window.partitionBy(F.lit(0)))
+    return coverage.withColumn("unique_songs", unique_songs).withColumn("ratio", F.try_divide("rows", "unique_songs"))
+
+
+def named_features(
+    spark: SparkSession, data_dir: str, prefix: str = "moments_mean", output: str | None = None
+) -> DataFrame:
+    """Chosen features of a family under short positional names, sorted by track, as a CSV table for other tools.
+
+    Columns: ``feature_0000``, ... in family order, then track_id.  Repeated rows stay.
+    """
+    chosen = select_features(load_feature_family(spark, data_dir), prefix=prefix)
+    renamed = rename_features(chosen.select(*chosen.columns[1:], "track_id"))
+    order = [("track_id", True)] + [(name, True) for name in renamed.columns[:-1]]
+    return write_csv(sort_rows(renamed, order), output or f"{run_folder(spark, 'named_features')}/features")
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each audio feature."""
     family = load_feature_family(spark, data_dir)
@@ -173,3 +235,27 @@ def prune_correlated_features(spark: SparkSession, data_dir: str, threshold: flo
         (F.col("family") == MODEL_FAMILY) & F.col("name").isin(cols)
     ).select("position", F.col("name").alias("feature"))
     return prune_correlated(columns, pairs)
+
+
+def prune_wide_features(
+    spark: SparkSession, data_dir: str, threshold: float = 0.95, width: int = 420, output: str | None = None
+) -> DataFrame:
+    """Whole feature selection for a wide family: drop one position of each highly correlated pair.
+
+    Reads vectors of exactly ``width`` finite values and leaves others out.  A position is
+    dropped when its largest correlation with any later one, ``max_r``, exceeds the threshold.
+    The reduced vectors (track_id, features) are written to ``output``; returned is
+    one row per position, from 1: ``position, max_r, kept``.
+    """
+    base = run_folder(spark, "prune_wide_features")
+    stored = read_table(spark, data_dir, "wide_features").select("track_id", "features")
+    vectors = write_parquet(complete_vectors(stored, width), f"{base}/complete")
+    largest = vector_correlations(vectors, width).groupBy("a").agg(F.max("r").alias("max_r"))
+    positions = spark.range(width).select((F.col("id") + 1).cast("int").alias("position"))
+    kept = ~F.coalesce(F.col("max_r") > F.lit(threshold), F.lit(False))
+    joined = positions.join(F.broadcast(largest), F.col("position") == F.col("a") + 1, "left")
+    report = write_parquet(joined.select("position", "max_r", kept.alias("kept")), f"{base}/report")
+    places = F.lit([row.position for row in report.where("kept").orderBy("position").collect()])
+    reduced = F.transform(places, lambda place: F.element_at("features", place))
+    write_parquet(vectors.select("track_id", reduced.alias("features")), output or f"{base}/reduced")
+    return report

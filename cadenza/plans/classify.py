@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.activity import combine_single_rows
 from cadenza.operators.joins import bounded, exclude_keys
 from cadenza.operators.labels import complete_rows, weight_classes
-from cadenza.operators.metrics import auroc, binary_metrics, multiclass_metrics
+from cadenza.operators.metrics import apply_threshold, auroc, binary_metrics, multiclass_metrics
 from cadenza.operators.models import (
     apply_projection,
     apply_standardizer,
@@ -105,7 +105,7 @@ def _evaluate(scored: DataFrame, strategy: str, model: str) -> DataFrame:
     )
     area = auroc(scored, "label", "probability")
     at_07 = binary_metrics(
-        scored.withColumn("_p07", (F.col("probability") > 0.7).cast("int")), "label", "_p07"
+        scored.withColumn("_p07", apply_threshold(F.col("probability"), 0.7)), "label", "_p07"
     ).select(F.col("precision").alias("precision_at_07"), F.col("recall").alias("recall_at_07"))
     row = combine_single_rows(at_half, area, at_07)
     return row.select(F.lit(strategy).alias("strategy"), F.lit(model).alias("model"), *row.columns)

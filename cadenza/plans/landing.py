@@ -30,6 +30,11 @@ SELECT nullif(string_split(line, chr(9))[1], '') AS user_id, nullif(string_split
 FROM play_lines WHERE regexp_matches(line, '\S')
 """
 
+LAND_GENRE_LABELS_SQL = r"""
+SELECT nullif(string_split(line, chr(9))[1], '') AS track_id, nullif(string_split(line, chr(9))[2], '') AS genre
+FROM genre_lines WHERE regexp_matches(line, '\S')
+"""
+
 
 def raw_lines(spark: SparkSession, data_dir: str, table: str, source: str | None) -> DataFrame:
     """Column ``line`` of a table of raw lines, or of the text files at ``source``, without blank lines."""
@@ -59,6 +64,18 @@ def land_play_counts(
     return write_parquet(rows, output or f"{run_folder(spark, 'land_play_counts')}/listens")
 
 
+def land_genre_labels(
+    spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Land tab-separated genre labels (track, genre) as the typed label table; text is kept as it is."""
+    fields = F.split("line", "\t", -1)
+    rows = raw_lines(spark, data_dir, "genre_lines", source).select(
+        typed(F.get(fields, F.lit(0)), StringType()).alias("track_id"),
+        typed(F.get(fields, F.lit(1)), StringType()).alias("genre"),
+    )
+    return write_parquet(rows, output or f"{run_folder(spark, 'land_genre_labels')}/track_genres")
+
+
 def land_song_metadata(
     spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None
 ) -> DataFrame:

@@ -28,6 +28,8 @@ from cadenza.operators.activity import (
     user_activity as user_activity_of,
 )
 from cadenza.operators.cleaning import clean_listens as exclude_unresolved_songs
+from cadenza.operators.cleaning import review_list
+from cadenza.operators.cleaning import unresolved_mismatches as unresolved_of
 from cadenza.operators.columns import append_rows
 from cadenza.operators.joins import keep_keys
 from cadenza.plans.common import (
@@ -37,7 +39,8 @@ from cadenza.plans.common import (
     load_mismatches,
     load_unresolved,
 )
-from cadenza.session import read_table, run_folder
+from cadenza.session import cut_lineage, read_table, run_folder
+from cadenza.sources.logs import parse_mismatch_log as parse_mismatch_log_lines
 from cadenza.sources.sinks import write_csv, write_parquet
 
 # --- reference SQL -----------------------------------------------------------
@@ -83,6 +86,16 @@ SELECT user_id, count(*) AS song_count, CAST(sum(plays) AS BIGINT) AS play_count
 FROM listens GROUP BY user_id
 """
 
+# The review list without its two text distances.
+REVIEW_COSTS_SQL = f"""
+WITH u AS (
+  SELECT * FROM ({UNRESOLVED_MISMATCHES_SQL}) x WHERE line_no IN (SELECT min(line_no) FROM song_mismatches GROUP BY line)
+), c AS (SELECT song_id, count(DISTINCT user_id) AS listeners, sum(plays) AS plays FROM listens GROUP BY song_id)
+SELECT CAST(row_number() OVER (ORDER BY coalesce(plays, 0) DESC, line_no) AS INTEGER) AS position, u.*,
+       coalesce(listeners, 0) AS listeners, CAST(coalesce(plays, 0) AS BIGINT) AS plays
+FROM u LEFT JOIN c USING (song_id)
+"""
+
 CLEAN_SONG_POPULARITY_SQL = f"""
 SELECT song_id, count(*) AS user_count, CAST(sum(plays) AS BIGINT) AS play_count
 FROM ({CLEAN_LISTENS_SQL}) c GROUP BY song_id
@@ -177,6 +190,14 @@ def unresolved_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_unresolved(spark, data_dir)
 
 
+def mismatch_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unresolved mismatches to review by hand, those that cost most plays first; repeated log lines count once."""
+    lines = read_table(spark, data_dir, "song_mismatches")
+    first = lines.groupBy("line").agg(F.min("line_no").alias("line_no"))
+    unresolved = unresolved_of(parse_mismatch_log_lines(first), load_accepted(spark, data_dir))
+    return review_list(cut_lineage(unresolved), load_listens(spark, data_dir))
+
+
 def clean_listens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whole ingest job: drop plays of songs with unresolved mismatches and land the result.
 

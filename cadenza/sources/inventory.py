@@ -10,6 +10,7 @@ are skipped by Spark's listing.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +73,32 @@ def file_row_counts(spark: SparkSession, paths: Mapping[str, str], fmt: str = "p
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def key_coverage(datasets: Mapping[str, tuple[str, DataFrame]], catalogues: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and distinct keys of each dataset, and how many of them its catalogue holds.
+
+    ``datasets`` maps a name to the kind of its key and a one-column table of keys;
+    ``catalogues`` maps each kind to the table of known keys.  Columns: dataset, rows,
+    keys, known (keys in the catalogue), unknown_rows (rows whose key is not); every
+    dataset has a row, also an empty one.  Rows are counted by key before they meet the
+    catalogue, so a very common key crosses the network once per task.
+    """
+
+    def together(parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts)
+
+    keys = together(
+        [keys.toDF("key").select(F.lit(name).alias("dataset"), F.lit(kind).alias("kind"), "key") for name, (kind, keys) in datasets.items()]
+    )
+    known = together([keys.toDF("key").select(F.lit(kind).alias("kind"), "key") for kind, keys in catalogues.items()])
+    counted = keys.groupBy("dataset", "kind", "key").agg(F.count(F.lit(1)).alias("rows"))
+    found = counted.join(known.distinct().withColumn("found", F.lit(True)), ["kind", "key"], "left")
+    totals = found.groupBy("dataset").agg(
+        F.sum("rows").alias("rows"),
+        F.count("key").alias("keys"),
+        F.count("found").alias("known"),
+        F.sum(F.when(F.col("found").isNull(), F.col("rows")).otherwise(0)).alias("unknown_rows"),
+    )
+    names = keys.sparkSession.createDataFrame([(name,) for name in datasets], "dataset string")
+    return names.join(F.broadcast(totals), "dataset", "left").na.fill(0)

@@ -73,6 +73,9 @@ CASES = [
     (listening.listening_activity_summary, listening.LISTENING_ACTIVITY_SUMMARY_SQL),
     (listening.artist_popularity, listening.ARTIST_POPULARITY_SQL),
     (landing.land_play_counts, landing.LAND_PLAY_COUNTS_SQL),
+    (landing.land_genre_labels, landing.LAND_GENRE_LABELS_SQL),
+    (catalog.key_coverage, catalog.KEY_COVERAGE_SQL),
+    (catalog.named_features, catalog.NAMED_FEATURES_SQL),
     (streams.stream_clean_listens, listening.CLEAN_LISTENS_SQL),
     (streams.stream_song_popularity, listening.CLEAN_SONG_POPULARITY_SQL),
 ]
@@ -90,3 +93,10 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
 def test_inventory_rows_match_sql(spark, small_dir):
     inventory = catalog.dataset_inventory(spark, small_dir).select("dataset", "rows")
     assert_same_rows(inventory, small_dir, catalog.DATASET_ROWS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_review_list_costs_match_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    listed = listening.mismatch_review_list(spark, data_dir).drop("artist_distance", "title_distance")
+    assert_same_rows(listed, data_dir, listening.REVIEW_COSTS_SQL)
