@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.columns import rename_features, select_features, sort_rows
+from cadenza.operators.neighbours import similar_tracks as similar_of
 from cadenza.operators.stats import (
     correlated_pairs,
     correlation_matrix,
@@ -259,3 +260,14 @@ def prune_wide_features(
     reduced = F.transform(places, lambda place: F.element_at("features", place))
     write_parquet(vectors.select("track_id", reduced.alias("features")), output or f"{base}/reduced")
     return report
+
+
+def similar_tracks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` tracks that sound most like each track by the distance of their scaled features.
+
+    Rows with a missing or infinite feature are left out, and exact repeats count once.
+    """
+    family = load_feature_family(spark, data_dir)
+    names = feature_columns(family)
+    vectors = family.select("track_id", F.array(*[F.col(name).cast("double") for name in names]).alias("features"))
+    return similar_of(complete_vectors(vectors, len(names)).distinct(), n)
