@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.draws import sql_keyed_draw, sql_row_key
 from cadenza.operators.activity import cardinalities as cardinalities_of
 from cadenza.operators.activity import song_popularity, user_activity
+from cadenza.operators.catalogue_ranking import factors_unheard, popular_unheard
 from cadenza.operators.core import activity_core as core_of
 from cadenza.operators.joins import bounded
 from cadenza.operators.limits import index_ids as index_of
@@ -185,6 +186,33 @@ SELECT k, avg(CASE WHEN n = 0 THEN 0 ELSE
 FROM d GROUP BY k
 """
 
+# The rows of model 'popularity' in the comparison of recommenders.
+POPULARITY_COMPARISON_SQL = f"""
+WITH l AS (SELECT DISTINCT user_id, song_id, md5(user_id || ' ' || song_id) < '5' AS test FROM ({LIMIT_LISTENS_SQL}) x),
+users AS (SELECT user_id FROM l GROUP BY user_id HAVING bool_or(test) AND NOT bool_and(test)),
+songs AS (SELECT song_id, count(*) AS n FROM l WHERE NOT test GROUP BY song_id),
+best AS (
+  SELECT u.user_id, s.song_id, row_number() OVER (PARTITION BY u.user_id ORDER BY s.n DESC, s.song_id) AS i
+  FROM users u CROSS JOIN songs s
+  WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.user_id = u.user_id AND l.song_id = s.song_id AND NOT l.test)
+  QUALIFY i <= 10
+),
+hits AS (SELECT b.*, l.song_id IS NOT NULL AS hit FROM best b
+         LEFT JOIN l ON l.user_id = b.user_id AND l.song_id = b.song_id AND l.test),
+actual AS (SELECT user_id, count(*) AS n FROM l WHERE test AND user_id IN (FROM users) GROUP BY user_id),
+ks AS (SELECT unnest([5, 10]) AS k),
+sums AS (
+  SELECT user_id, k, sum(CAST(hit AS INTEGER)) AS hits, sum(CASE WHEN hit THEN so_far / i ELSE 0 END) AS ap,
+         sum(CASE WHEN hit THEN 1 / log2(i + 1) ELSE 0 END) AS dcg
+  FROM (SELECT *, sum(CAST(hit AS INTEGER)) OVER (PARTITION BY user_id ORDER BY i) AS so_far FROM hits) h, ks
+  WHERE i <= k GROUP BY ALL
+)
+SELECT 'popularity' AS model, CAST(k AS INTEGER) AS k, count(*) AS users, avg(coalesce(hits, 0) / k) AS precision,
+       avg(coalesce(ap, 0) / n) AS map,
+       avg(coalesce(dcg, 0) / list_sum(list_transform(range(1, least(k, n) + 1), lambda x: 1 / log2(x + 1)))) AS ndcg
+FROM actual CROSS JOIN ks LEFT JOIN sums USING (user_id, k) GROUP BY k
+"""
+
 _COPY_KEY_SQL = sql_row_key("user_id", "song_id", "plays", "copy")
 
 RANDOM_SPLIT_SQL = f"""
@@ -517,3 +545,39 @@ def implicit_recommender_evaluation(spark: SparkSession, data_dir: str, seed: in
     )
 
 
+def compare_recommenders(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Whole experiment: unheard songs by popularity and by the factor model, scored on the same held-out plays.
+
+    About a third of all user-song pairs is held out by a hash of both ids.  Every user
+    with pairs on both sides gets the best ten songs of the whole catalogue that are
+    not among the user's training songs.  The lists are written and scored after reading back.
+    """
+    base = run_folder(spark, "compare_recommenders")
+    limited = limited_rows(spark, data_dir).select(*LISTEN_COLUMNS)
+    held_out = F.md5(F.concat_ws(" ", "user_id", "song_id")) < "5"
+    split = write_parquet(limited.withColumn("split", F.when(held_out, "test").otherwise("train")), f"{base}/split")
+    pairs = split.select("user_id", "song_id", "split").distinct()
+    heard, played = (write_parquet(pairs.where(F.col("split") == side).drop("split"), f"{base}/{side}") for side in ("train", "test"))
+    actual = played.groupBy("user_id").agg(F.array_sort(F.collect_list("song_id")).alias("actual"))
+    listeners = write_parquet(actual.join(heard, "user_id", "left_semi"), f"{base}/actual")
+    users = listeners.select("user_id")
+
+    deepest = max(RANK_DEPTHS)
+    codes = id_codes(limited)
+    model, _ = _trained_model(split, codes, seed)
+    coded = with_codes(heard.join(users, "user_id", "left_semi"), codes)
+    wanted = model.userFactors.join(coded.select(F.col("user_code").alias("id")), "id", "left_semi")
+    best = factors_unheard(wanted, model.itemFactors, coded.select("user_code", "song_code"), deepest)
+    names = {kind: codes.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), F.col("code").alias(f"{kind}_code")) for kind in ("user", "song")}
+    by_factors = best.join(bounded(names["user"]), "user_code").join(bounded(names["song"]), "song_code")
+    recommended = popular_unheard(heard, users, deepest).select(F.lit("popularity").alias("model"), "user_id", "position", "song_id").unionByName(
+        by_factors.select(F.lit("factors").alias("model"), "user_id", "position", "song_id")
+    )
+
+    ranked = recommended.groupBy("model", "user_id").agg(F.array_sort(F.collect_list(F.struct("position", "song_id"))).alias("best"))
+    everyone = listeners.withColumn("model", F.explode(F.array(F.lit("popularity"), F.lit("factors"))))
+    depths = F.explode(F.array(*map(F.lit, RANK_DEPTHS))).alias("k")
+    lists = everyone.join(ranked, ["model", "user_id"], "left").select("model", "user_id", "actual", "best", depths)
+    predicted = F.coalesce(F.slice("best.song_id", F.lit(1), F.col("k")), F.array())
+    stored = parquet_roundtrip(lists.select("model", "user_id", "k", predicted.alias("predicted"), "actual"), f"{base}/lists")
+    return ranking_summary(stored, ["model", "k"])
