@@ -122,15 +122,11 @@ def _excerpts(spark: SparkSession) -> DataFrame:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """The fitted classifier, and the probability from which a notice is believed without confirmation."""
+    """The fitted classifier, the probability from which a notice is believed without confirmation, and what it was set on."""
 
     classifier: LogisticRegressionModel
     believed: float
-
-
-def notice_probability() -> Column:
-    """Probability that a paragraph is any notice."""
-    return 1 - vector_to_array("probability")[0]
+    judged: DataFrame
 
 
 def similarity(words: Column, family: Column) -> Column:
@@ -159,16 +155,39 @@ def nearest_notice() -> Column:
     return F.greatest(*[similarity(F.col("words"), F.lit(name)) for name in NOTICES])
 
 
-def needed_probability(classifier: LogisticRegressionModel, paragraphs: DataFrame) -> float:
+def judge(documents: DataFrame, classifier: LogisticRegressionModel) -> DataFrame:
+    """Every paragraph: doc_id, paragraph, and for those more likely a notice than not, what is known of them.
+
+    That is ``probability`` (of any notice), ``family``, ``similarity`` to the family's notices,
+    ``nearest`` (similarity to any notice) and ``text``; they are null for ordinary paragraphs.
+    """
+    classified = classifier.transform(with_features(paragraphs_of(documents.select("doc_id", "text"))))
+    scored = classified.select("doc_id", "paragraph", "text", "words", vector_to_array("probability").alias("chances"))
+    scores = F.slice("chances", 2, len(NOTICES))
+    family = F.element_at(F.array(*map(F.lit, NOTICES)), F.array_position(scores, F.array_max(scores)).cast("int"))
+    notice = 1 - F.get("chances", F.lit(0))
+    likely = F.col("probability").isNotNull()
+    named = scored.withColumn("probability", F.when(notice > 0.5, notice)).withColumn("family", F.when(likely, family))
+    return named.select(
+        "doc_id",
+        "paragraph",
+        "probability",
+        "family",
+        F.when(likely, similarity(F.col("words"), F.col("family"))).alias("similarity"),
+        F.when(likely, nearest_notice()).alias("nearest"),
+        F.when(likely, F.col("text")).alias("text"),
+    )
+
+
+def needed_probability(judged: DataFrame) -> float:
     """Probability, at least one half, that no more than ``FALSE_ALARMS`` of the ordinary paragraphs exceed.
 
     Ordinary are all paragraphs but those that both the classifier and the
     comparison take for a notice.
     """
-    judged = classifier.transform(with_features(paragraphs)).select("words", notice_probability().alias("notice"))
     # Values up to one half count as one, so the exact percentile keeps few of them in memory.
-    likely = F.when(F.col("notice") <= 0.5, 0.5).when(nearest_notice() < MIN_SIMILARITY, F.col("notice"))
-    return judged.agg(F.percentile(likely, 1 - FALSE_ALARMS)).first()[0] or 0.5
+    ordinary = F.when(F.col("probability").isNull(), 0.5).when(F.col("nearest") < MIN_SIMILARITY, F.col("probability"))
+    return judged.agg(F.percentile(ordinary, 1 - FALSE_ALARMS)).first()[0] or 0.5
 
 
 def learn_licences(documents: DataFrame) -> LicenceModel:
@@ -190,9 +209,18 @@ def learn_licences(documents: DataFrame) -> LicenceModel:
     classifier = LogisticRegression(
         family="multinomial", regParam=1e-4, elasticNetParam=0.5, maxIter=60, standardization=False
     ).fit(rows.coalesce(2))
+    judged = landed(judge(documents, classifier), "judged-paragraphs")
     place = ["doc_id", "paragraph"]
-    unseen = paragraphs_of(documents.select("doc_id", "text")).join(F.broadcast(seen.select(place)), place, "left_anti")
-    return LicenceModel(classifier, needed_probability(classifier, unseen))
+    unseen = judged.join(F.broadcast(seen.select(place)), place, "left_anti")
+    return LicenceModel(classifier, needed_probability(unseen), judged)
+
+
+def notices(judged: DataFrame, believed: float) -> DataFrame:
+    """The judged paragraphs that are confirmed, or likelier than what is ``believed``."""
+    confirmed = F.col("similarity") >= MIN_SIMILARITY
+    return judged.where(confirmed | (F.col("probability") > believed)).select(
+        "doc_id", "paragraph", "family", "probability", "similarity", confirmed.alias("confirmed"), "text"
+    )
 
 
 def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
@@ -200,29 +228,14 @@ def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
 
     Columns: doc_id, paragraph, family, probability, similarity, confirmed (the
     comparison with the family's notices agrees), text.  A confirmed notice needs
-    no more than a probability above one half.  Null and empty texts
-    have no paragraphs; rows that repeat an id are searched one by one.
+    no more than a probability above one half; of equally likely families the first by
+    name is taken.  Texts are read whole, however long.  Null and empty texts
+    have no paragraphs, an empty table gives no rows, and rows that repeat an id are searched one by one.
     """
-    judged = model.classifier.transform(with_features(paragraphs_of(documents.select("doc_id", "text"))))
-    likely = judged.withColumn("notice", notice_probability()).where(F.col("notice") > 0.5)
-    scores = F.slice(vector_to_array("probability"), 2, len(NOTICES))
-    family = F.element_at(F.array(*map(F.lit, NOTICES)), F.array_position(scores, F.array_max(scores)).cast("int"))
-    named = likely.withColumn("family", family)
-    compared = named.select(
-        "doc_id",
-        "paragraph",
-        "family",
-        F.col("notice").alias("probability"),
-        similarity(F.col("words"), F.col("family")).alias("similarity"),
-        "text",
-    )
-    confirmed = F.col("similarity") >= MIN_SIMILARITY
-    return compared.where(confirmed | (F.col("probability") > model.believed)).select(
-        "doc_id", "paragraph", "family", "probability", "similarity", confirmed.alias("confirmed"), "text"
-    )
+    return notices(judge(documents, model.classifier), model.believed)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every licence notice in every document."""
-    documents = documents_of(spark, data_dir)
-    return find_licences(documents, learn_licences(documents))
+    """Every licence notice in every document; the paragraphs are judged once, for the calibration and the result."""
+    model = learn_licences(documents_of(spark, data_dir))
+    return notices(model.judged, model.believed)
