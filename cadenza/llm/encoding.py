@@ -57,14 +57,15 @@ def joined(encodings: list) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TextEncoder:
-    """Encodes arrays of texts; control strings inside a text count as ordinary text."""
+    """Encodes arrays of texts; a control string of the vocabulary inside a text gives its own id, as in the library."""
 
     def __init__(self, vocabulary: str, memo_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        if any(" " in token.content for token in self.tokenizer.get_added_tokens_decoder().values()):
+            raise ValueError("this vocabulary has control strings with spaces, at which texts cannot be cut")
         names = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(names.values()) + 1, bool)
         self.opens_word[[i for name, i in names.items() if name.startswith(WORD_SPACE)]] = True

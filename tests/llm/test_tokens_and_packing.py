@@ -20,7 +20,6 @@ from cadenza.llm.token_store import checksums, read_token_store, write_token_sto
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
