@@ -30,8 +30,8 @@ FOLDS, HELD_OUT = 3, 1
 MAX_SAMPLE = 9_000
 # A text counts as toxic at or above this score.
 TOXIC = 0.7
-# Letters of the word beginnings in the lexicon, terms it holds at most, and the evidence each needs.
-BEGINNINGS, MAX_TERMS, MIN_EVIDENCE = (4, 5), 20_000, 8.0
+# Letters of the word beginnings in the lexicon, and the evidence each term needs.
+BEGINNINGS, MIN_EVIDENCE = (4, 5), 8.0
 # Words on each side within which a second-person word counts as near.
 NEAR = 5
 
@@ -90,7 +90,7 @@ class Lexicon:
 
 
 def learn_lexicon(sample: DataFrame) -> Lexicon:
-    """Count terms in labelled texts (text, label).
+    """Count terms in a bounded sample of labelled texts (text, label), which also bounds the lexicon.
 
     Texts are counted by the word before a term: copies of one text repeat it and
     so count once, however many there are.
@@ -113,8 +113,6 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where("toxic >= 2 and toxic >= clean")
-        .orderBy(F.desc(F.col("toxic") - F.col("clean")), "term")
-        .limit(MAX_TERMS)
         .collect()
     )
     return Lexicon({row.term: (row.toxic, row.clean) for row in counted}, share)
