@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.common import ID_KEY, TEXT_KEY, documents_of, keep_one_each, landed
 
 # Runs that merge into one in each round.
-FAN_IN = 64
+FAN_IN = 8
 # What must agree for two texts to count as equal.
 SAME_TEXT = ["digest", "length", "check"]
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
