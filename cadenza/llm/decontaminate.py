@@ -28,6 +28,8 @@ from cadenza.llm.encoding import slices
 
 # Consecutive words that count as contamination.
 WINDOW = 10
+# Places that each word may be off in a passage that is reported as near.
+NEAR_SLOP = 2
 # Benchmark windows sent to the tasks at once, and candidates held in memory at once.
 BLOCK_WINDOWS, CANDIDATES = 200_000, 2_000_000
 
@@ -198,16 +200,19 @@ def search_segments(segments: DataFrame, phrases: Phrases, gap: int, slop: int)
 
 
 def find_passages(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0, near_slop: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Search all documents for every run of ``window`` words of every benchmark item.
 
+    Each word may be up to ``slop`` places off.  With ``near_slop``, the same index is
+    searched again with that slop; column ``near`` marks what the second search finds.
+
     Returns the documents (doc_id, text key, n_words), one row for each input
     row, and the passages found (doc_id, text key, item_id, start, length).  Null
     and wordless texts hold and match nothing; rows that repeat id and text share
     their passages.  Items without an id are not searched.
     """
-    gap = window + 2 * slop + 1
+    gap = window + 2 * max(slop, near_slop or 0) + 1
     windows = landed(benchmark_windows(benchmark.where("item_id is not null"), window), "benchmark-windows")
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
     rows, passages = None, []
@@ -223,7 +228,10 @@ def find_passages(
         phrases = Phrases(own["item_id"].to_numpy().astype(np.int64), terms)
         segments = landed(index_segments(documents, vocabulary, gap), "text-index")
         rows = segments if rows is None else rows
-        passages.append(landed(search_segments(segments, phrases, gap, slop), "passages"))
+        for near, places in ((False, slop), (True, near_slop)):
+            if places is not None:
+                found = search_segments(segments, phrases, gap, places).withColumn("near", F.lit(near))
+                passages.append(landed(found, "passages"))
     listed = rows.select(F.explode(F.arrays_zip("doc_ids", "text_keys", "n_words")).alias("d")).select(
         F.col("d.doc_ids").alias("doc_id"), F.col("d.text_keys").alias(TEXT_KEY), F.col("d.n_words").alias("n_words")
     )
@@ -238,23 +246,36 @@ def id_key(column: str = "doc_id"):
     return F.coalesce(F.col(column).cast("string"), F.lit("null")).alias(ID_KEY)
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
-    """For every row: doc_id, n_words, n_hit (words inside any passage found) and the items found, sorted as text."""
-    rows, passages = find_passages(documents, benchmark, window, slop)
+def contamination(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0, near_slop: int | None = None
+) -> DataFrame:
+    """For every row: doc_id, n_words, n_hit (words inside any passage found) and the items found, sorted as text.
+
+    With ``near_slop``, ``near_items`` lists the items with passages whose words are up to that many places off.
+    """
+    rows, passages = find_passages(documents, benchmark, window, slop, near_slop)
+    own = ~F.col("near")
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.start + s.length - 1)))
     hits = (
         passages.groupBy(id_key(), TEXT_KEY)
         .agg(
-            F.collect_set(F.col("item_id").cast("string")).alias("items"),
-            F.collect_set(F.struct("start", "length")).alias("spans"),
+            F.collect_set(F.when(own, F.col("item_id").cast("string"))).alias("items"),
+            F.collect_set(F.when(own, F.struct("start", "length"))).alias("spans"),
+            F.collect_set(F.when(F.col("near"), F.col("item_id").cast("string"))).alias("near_items"),
+        )
+        .select(
+            ID_KEY,
+            TEXT_KEY,
+            F.array_sort("items").alias("items"),
+            F.size(F.array_distinct(covered)).alias("n_hit"),
+            F.array_sort("near_items").alias("near_items"),
         )
-        .select(ID_KEY, TEXT_KEY, F.array_sort("items").alias("items"), F.size(F.array_distinct(covered)).alias("n_hit"))
     )
     return rows.select("doc_id", id_key(), TEXT_KEY, "n_words").join(hits, [ID_KEY, TEXT_KEY], "left").select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         F.coalesce(F.col("n_hit").cast("long"), F.lit(0).cast("long")).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        *[F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in ("items", "near_items")[: 1 + (near_slop is not None)]],
     )
 
 
@@ -266,9 +287,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in passages of the benchmark, and of which items."""
+    """How much of every document lies in passages of the benchmark, and of which items.
+
+    ``near_items`` also names items whose words stand up to ``NEAR_SLOP`` places off.
+    """
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    found = contamination(documents_of(spark, data_dir), benchmark)
+    found = contamination(documents_of(spark, data_dir), benchmark, near_slop=NEAR_SLOP)
     return found.select(
         "doc_id",
         "n_words",
@@ -276,4 +300,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "near_items",
     )
