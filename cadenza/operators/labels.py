@@ -69,13 +69,13 @@ def labelled_vectors(
     gives two rows; unlabelled tracks and labels without features drop out.
     ``features`` lists the values in the order of ``cols``.
     """
-    # Both sides are hash-partitioned by track_id once: that partitioning also
-    # serves the de-duplication (track_id is one of its keys) and the join.
+    # Each task drops the repeats it has before anything is exchanged, so a row repeated
+    # very often never gathers in one task.
     complete = complete_rows(features.select("track_id", *cols), cols)
-    vectors = complete.repartition("track_id").distinct().select(
+    vectors = complete.distinct().select(
         "track_id", F.array(*[F.col(c).cast("double") for c in cols]).alias("features")
     )
-    genres = labels.select("track_id", "genre").repartition("track_id").distinct()
+    genres = labels.select("track_id", "genre").distinct()
     return vectors.join(genres, "track_id", "inner").select(
         "track_id", "genre", "features", binarize(F.col("genre"), positive).alias("label")
     )

@@ -14,7 +14,8 @@ own batch folder (rewritten if the batch is retried), and
 ``latest_song_popularity`` reads the newest version of every song.  Writing
 per batch keeps each batch's output proportional to what changed instead of
 to the whole catalogue, and restarting from the checkpoint resumes the counts
-without double counting.
+without double counting.  Every so many batches the counts of all songs are written
+together, and readers start from there, so that they never read the whole history.
 
 Both run until the available input is processed (``availableNow``), which
 suits scheduled incremental runs; pass ``continuous=True`` to keep them
@@ -31,6 +32,8 @@ from cadenza.operators.joins import bounded
 from cadenza.sources.schemas import LISTENS
 
 CLEAN_COLUMNS = [f.name for f in LISTENS.fields]
+# Batches after which the counts of all songs are written together.
+FULL_EVERY = 50
 
 
 def clean_listens_stream(
@@ -70,13 +73,15 @@ def song_popularity_stream(
     checkpoint: str,
     files_per_batch: int | None = None,
     continuous: bool = False,
+    full_every: int = FULL_EVERY,
 ) -> StreamingQuery:
     """Start maintaining ``song_id, user_count, play_count`` over the clean table.
 
     Every micro-batch writes the songs it changed, with their running totals,
-    to ``output/batch_id=<n>``; a retried batch overwrites its own folder, so
-    it cannot double count.  Read the current table with
-    ``latest_song_popularity``.
+    to ``output/since=<s>/batch_id=<n>``; a retried batch overwrites its own folders,
+    so it cannot double count.  After ``full_every`` batches a new ``since`` folder
+    starts with the counts of all songs.  Read the current table with
+    ``latest_song_popularity``; older ``since`` folders are no longer needed then.
     """
     reader = spark.readStream.schema(LISTENS)
     if files_per_batch:
@@ -86,7 +91,11 @@ def song_popularity_stream(
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={int(epoch)}")
+        since, following = epoch - epoch % full_every, epoch + 1
+        batch.write.mode("overwrite").parquet(f"{output}/since={since}/batch_id={epoch}")
+        if following % full_every == 0:
+            every_song = newest_counts(batch.sparkSession.read.parquet(f"{output}/since={since}"))
+            every_song.write.mode("overwrite").parquet(f"{output}/since={following}/batch_id={epoch}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -97,15 +106,21 @@ def song_popularity_stream(
     return writer.start()
 
 
-def latest_song_popularity(spark: SparkSession, output: str) -> DataFrame:
-    """The newest counts of every song written by ``song_popularity_stream``."""
-    versions = spark.read.parquet(output)
+def newest_counts(versions: DataFrame) -> DataFrame:
+    """The counts of every song in the last batch that changed them."""
     newest = F.max_by(F.struct("user_count", "play_count"), "batch_id")
     return versions.groupBy("song_id").agg(newest.alias("_v")).select(
         "song_id", F.col("_v.user_count").alias("user_count"), F.col("_v.play_count").alias("play_count")
     )
 
 
+def latest_song_popularity(spark: SparkSession, output: str) -> DataFrame:
+    """The newest counts of every song written by ``song_popularity_stream``."""
+    versions = spark.read.parquet(output)
+    since = versions.agg(F.max("since")).first()[0]
+    return newest_counts(versions.where(F.col("since") == F.lit(since)))
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
     query.awaitTermination()

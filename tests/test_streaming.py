@@ -29,8 +29,10 @@ def test_restarts_give_exactly_the_clean_rows(spark, scratch_dir):
         run_to_completion(clean_listens_stream(spark, f"{arrivals}/*", excluded, clean, ck))
         if i == 1:
             run_to_completion(clean_listens_stream(spark, f"{arrivals}/*", excluded, clean, ck))
-        run_to_completion(song_popularity_stream(spark, clean, pop, pop_ck))
+        run_to_completion(song_popularity_stream(spark, clean, pop, pop_ck, full_every=2))
 
+    # The second batch was followed by the counts of all songs, from which readers start.
+    assert sorted(name for name in os.listdir(pop) if name.startswith("since=")) == ["since=0", "since=2"]
     got = Counter(map(tuple, spark.read.parquet(clean).select("user_id", "song_id", "plays").collect()))
     want = Counter(r for r in rows if r[1] not in ("S3", "S5"))
     assert got == want
