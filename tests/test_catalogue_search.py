@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from sql_comparison import assert_same_rows
 
-from cadenza.operators import catalogue_ranking
+from cadenza.operators import catalogue_ranking, neighbours
 from cadenza.operators.cleaning import review_list
 from cadenza.operators.neighbours import similar_tracks
 from cadenza.plans import recommender
+from cadenza.sources.sinks import write_parquet
 
 
 def test_popular_unheard_songs_match_brute_force(spark):
@@ -114,3 +115,18 @@ def test_review_list_orders_by_plays_and_measures_texts(spark):
         (3, 7, 2, 8, 1, 1),
         (4, 9, 0, 0, 1, 1),
     ]
+
+
+def test_neighbour_lists_are_not_stored_for_every_cell(spark, monkeypatch):
+    """What is stored for the search holds at most ``n`` rows for each vector, however many cells are searched."""
+    stored = {}
+
+    def recording(df, path):
+        stored[path.rsplit("/", 1)[1]] = table = write_parquet(df, path)
+        return table
+
+    monkeypatch.setattr(neighbours, "write_parquet", recording)
+    draw = np.random.default_rng(5)
+    rows = [(f"T{i:03}", draw.normal(size=3).tolist()) for i in range(400)]
+    assert similar_tracks(features_table(spark, rows), 5, cell_vectors=40, probes=8).count() == 2000
+    assert stored["near"].count() == 2000
