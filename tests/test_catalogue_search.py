@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sql_comparison import assert_same_rows
 
@@ -44,6 +45,36 @@ def test_factor_ranking_matches_numpy_in_blocks(spark, monkeypatch):
     assert set(map(tuple, got)) == want
 
 
+def test_heard_songs_without_factors_hide_no_other_song(spark):
+    """Songs 1 and 4 were heard but have no factors, as happens when all their play counts are missing."""
+    songs = spark.createDataFrame([(0, [1.0]), (2, [3.0]), (3, [2.0])], "id int, features array<float>")
+    users = spark.createDataFrame([(0, [1.0]), (1, [-1.0])], "id int, features array<float>")
+    heard = spark.createDataFrame([(0, 1), (0, 4), (1, 0)], "user_code int, song_code int")
+    got = catalogue_ranking.factors_unheard(users, songs, heard, 2).collect()
+    assert set(map(tuple, got)) == {(0, 1, 2), (0, 2, 3), (1, 1, 3), (1, 2, 2)}
+
+
+def test_listeners_are_done_when_no_later_song_can_be_listed(monkeypatch):
+    """Only the first of 50 steps is scored: all later songs have far shorter factors."""
+    draw = np.random.default_rng(4)
+    steps, nonzero = [], np.nonzero
+    monkeypatch.setattr(catalogue_ranking.np, "nonzero", lambda x: (x.ndim == 2 and steps.append(x.shape)) or nonzero(x))
+    size = catalogue_ranking.STEP_SONGS
+    songs = np.abs(draw.normal(size=(50 * size, 4))).astype("f4") + 1
+    songs[size:] /= 1000
+    users = np.abs(draw.normal(size=(6, 4))).astype("f4") + 1
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(6), pa.int32()), pa.array(users.tolist(), pa.list_(pa.float32())), pa.array([[0, 7]] * 6, pa.list_(pa.int32()))],
+        ["id", "features", "heard"],
+    )
+    best = catalogue_ranking._best_of(np.arange(len(songs), dtype="i4"), songs, 5)
+    (got,) = best([batch])
+    scores = users @ songs.T
+    scores[:, [0, 7]] = -np.inf
+    assert got["song_code"].to_pylist() == np.argsort(-scores, axis=1, kind="stable")[:, :5].ravel().tolist()
+    assert steps == [(6, size)]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_comparison_by_popularity_matches_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
