@@ -149,3 +149,15 @@ def test_reruns_with_only_an_output(spark, small_dir, scratch_dir):
     assert Counter(map(tuple, clean.collect())) == Counter(map(tuple, want.collect()))
     popular = want.groupBy("song_id").agg(F.count("*").alias("n"), F.sum("plays").alias("p"))
     assert {tuple(r) for r in counts.collect()} == {tuple(r) for r in popular.collect()}
+
+
+def test_unheard_songs_are_ranked_without_a_row_for_each(spark, capsys):
+    rows = [(f"u{u}", f"s{s}", 1 + s) for u in range(6) for s in range(u, u + 5)]
+    listens = spark.createDataFrame(rows, "user_id string, song_id string, plays int")
+    codes = index_ids(listens, "user_id", "user").unionByName(index_ids(listens, "song_id", "song"))
+    coded = with_codes(listens, codes)
+    model = fit_implicit_als(coded, rank=2, max_iter=2)
+    fresh = recommend_for_users(model, codes, None, 2, True, coded)
+    fresh.explain()
+    assert "Nested" not in (plan := capsys.readouterr().out) and "Cartesian" not in plan
+    assert fresh.join(listens, ["user_id", "song_id"], "left_semi").count() == 0 and fresh.count() == 12
