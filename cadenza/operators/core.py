@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.joins import DEFAULT_BROADCAST_ROWS, exclude_keys
+from cadenza.operators.joins import exclude_keys
 from cadenza.session import run_folder
 from cadenza.sources.sinks import write_parquet
 
 # Rows of a stored bucket, about, and the most buckets.
 BUCKET_ROWS, MOST_BUCKETS = 2_000_000, 4096
+# Largest entry that is broadcast.  Every pass makes up to four, and all of them go through the driver.
+BROADCAST_ENTRIES = 100_000
 
 
 class Side:
@@ -49,7 +51,7 @@ class Side:
         size = entry.count()
         if not size:
             return None
-        return F.broadcast(entry) if size <= DEFAULT_BROADCAST_ROWS else entry
+        return F.broadcast(entry) if size <= BROADCAST_ENTRIES else entry
 
     def remove_fallen(self, charged: DataFrame | None) -> DataFrame | None:
         """Strike off the keys that have rows left, but no more than the limit: all such keys, or the ``charged`` ones."""
@@ -69,7 +71,7 @@ class Side:
 
     def remaining(self, rows: DataFrame) -> DataFrame:
         """``rows`` without those of keys struck off."""
-        return exclude_keys(rows, self.read(*self.entries).where("removed"), self.key)
+        return exclude_keys(rows, self.read(*self.entries).where("removed"), self.key, BROADCAST_ENTRIES)
 
 
 def activity_core(df: DataFrame, users_more_than: int = 20, songs_more_than: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.operators import core
 from cadenza.operators.core import activity_core
 from cadenza.operators.limits import index_ids
 from cadenza.operators.models import cross_validate, logistic, track_folds
@@ -161,3 +162,11 @@ def test_unheard_songs_are_ranked_without_a_row_for_each(spark, capsys):
     fresh.explain()
     assert "Nested" not in (plan := capsys.readouterr().out) and "Cartesian" not in plan
     assert fresh.join(listens, ["user_id", "song_id"], "left_semi").count() == 0 and fresh.count() == 12
+
+
+def test_large_entries_of_the_activity_core_are_not_broadcast(spark, scratch_dir, capsys):
+    rows = spark.createDataFrame([("u", "s")], "user_id string, song_id string")
+    side = core.Side(rows, scratch_dir, "user_id", "song_id", 1, 1)
+    for size, hinted in ((10, True), (150_000, False)):
+        side.post(spark.range(size).select(F.col("id").cast("string").alias("user_id"), F.lit(1).alias("rows"))).explain(True)
+        assert ("ResolvedHint" in capsys.readouterr().out) == hinted
