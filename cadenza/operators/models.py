@@ -10,16 +10,17 @@ validation.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from cadenza.functions.draws import keyed_draw
 from cadenza.session import run_folder
 
 VECTOR = "_vec"
+# Training rows that one task reads in cross-validation, about.
+TASK_ROWS = 100_000
 
 
 def with_vector(df: DataFrame, features: str = "features") -> DataFrame:
@@ -134,33 +137,82 @@ def track_folds(df: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
     return df.withColumn("fold", F.least(F.floor(draw * folds), F.lit(folds - 1)).cast("int"))
 
 
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The boosted model as it was after its first ``rounds`` trees."""
+    java, ml = model._java_obj, SparkSession.active()._jvm.org.apache.spark.ml
+    trees = JavaWrapper._new_java_array(list(java.trees())[:rounds], ml.regression.DecisionTreeRegressionModel)
+    weights = JavaWrapper._new_java_array(model.treeWeights[:rounds], SparkSession.active()._jvm.double)
+    shorter = ml.classification.GBTClassificationModel(f"{model.uid}_{rounds}", trees, weights)
+    return GBTClassificationModel(shorter).setFeaturesCol(model.getFeaturesCol())
+
+
+def fits_by_iterations(estimator, train: DataFrame, limits: Sequence[int]) -> Iterator[tuple[int, object]]:
+    """``limit, model`` for each limit on iterations, largest first; the model is None if it equals the one before.
+
+    A longer run passes through the states of a shorter one.  Boosted trees are thus
+    fitted once, and a regression again only if it had not converged within the smaller limit.
+    """
+    model, needed = None, None
+    for limit in sorted(set(limits), reverse=True):
+        if isinstance(model, GBTClassificationModel):
+            yield limit, first_rounds(model, limit)
+        elif needed is not None and needed < limit:
+            yield limit, None
+        else:
+            model = estimator.fit(train, {estimator.maxIter: limit})
+            needed = model.summary.totalIterations if getattr(model, "hasSummary", False) else None
+            yield limit, without_summary(model)
+
+
 def cross_validate(
     estimator,
     grid: Sequence[Mapping],
     train: DataFrame,
     folds: int = 5,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ):
     """Mean fold AUROC per grid point and the model refit on all training rows.
 
     Grid points should be listed so that, among equal scores, the preferred
-    one comes first: the first maximum wins.  Returns ``(metrics, model)``.
+    one comes first: the first maximum wins.  Points that differ only in their number
+    of iterations share their fits.  Up to ``parallelism`` fits run at once, by default as many as
+    there are cores, up to 16.  Returns ``(metrics, model)``.
     """
     spark, path = train.sparkSession, f"{run_folder(train.sparkSession, 'cross_validation')}/rows"
     track_folds(train, folds, seed).write.parquet(path)
-
-    def fold_auroc(task: tuple[Mapping, int]) -> float:
-        point, held_out = task
-        data = with_vector(spark.read.parquet(path))
-        model = without_summary(estimator.fit(data.where(F.col("fold") != held_out), dict(point)))
+    # Each iteration is a job of its own, so few rows are best read by few tasks.
+    tasks = 1 + spark.read.parquet(path).count() // TASK_ROWS
+
+    limit_of = getattr(estimator, "maxIter", None)
+    families: list[tuple[dict, list[int]]] = []  # settings without the iterations, and the grid points that share them
+    for place, point in enumerate(grid):
+        settings = {param: value for param, value in point.items() if param != limit_of}
+        known = next((places for others, places in families if others == settings), None)
+        if known is None:
+            families.append((settings, [place]))
+        else:
+            known.append(place)
+
+    def fold_aurocs(task: tuple[tuple[dict, list[int]], int]) -> dict[int, float]:
+        (settings, places), held_out = task
+        data = with_vector(spark.read.parquet(path).coalesce(tasks))
+        own, learned = estimator.copy(settings), data.where(F.col("fold") != held_out)
+        limits = {place: grid[place].get(limit_of, own.getMaxIter()) if limit_of else 0 for place in places}
+        models = fits_by_iterations(own, learned, list(limits.values())) if limit_of else [(0, own.fit(learned))]
         evaluator = BinaryClassificationEvaluator(
             rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
         )
-        return evaluator.evaluate(model.transform(data.where(F.col("fold") == held_out)))
+        scores, last = {}, None
+        for limit, model in models:
+            last = last if model is None else evaluator.evaluate(model.transform(data.where(F.col("fold") == held_out)))
+            scores[limit] = last
+        return {place: scores[limit] for place, limit in limits.items()}
 
     # Plain threads have Spark properties of their own, and each task a query plan and an evaluator of its own.
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(fold_auroc, [(point, k) for point in grid for k in range(folds)]))
-    metrics = [fmean(scores[i : i + folds]) for i in range(0, len(scores), folds)]
+    # The last settings of a grid take longest, so they start first.
+    work = [(family, k) for family in reversed(families) for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism or min(16, spark.sparkContext.defaultParallelism)) as pool:
+        found = list(pool.map(fold_aurocs, work))
+    metrics = [fmean(scores[place] for scores in found if place in scores) for place in range(len(grid))]
     return metrics, fit(estimator.copy(dict(grid[metrics.index(max(metrics))])), train)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import core
 from cadenza.operators.core import activity_core
 from cadenza.operators.limits import index_ids
-from cadenza.operators.models import cross_validate, logistic, track_folds
+from cadenza.operators.models import boosted_trees, cross_validate, logistic, track_folds
 from cadenza.operators.recommend import fit_implicit_als, recommend_for_users, with_codes
 from cadenza.plans import classify, genres, landing, listening, streams
 from cadenza.session import read_table
@@ -164,6 +164,18 @@ def test_unheard_songs_are_ranked_without_a_row_for_each(spark, capsys):
     assert fresh.join(listens, ["user_id", "song_id"], "left_semi").count() == 0 and fresh.count() == 12
 
 
+@pytest.mark.parametrize("make, limits, fits", [(boosted_trees, (1, 3, 5), 2), (logistic, (1, 50, 100), 4)])
+def test_settings_that_differ_in_iterations_share_fits(vectors, monkeypatch, make, limits, fits):
+    """The shared fits score as separate ones do; the regression converges after more than 1 and fewer than 50 iterations."""
+    estimator = make()
+    grid = [{estimator.maxIter: limit} for limit in limits]
+    alone = [cross_validate(estimator, [point], vectors, folds=2)[0][0] for point in grid]
+    count, fit = [], type(estimator)._fit
+    monkeypatch.setattr(type(estimator), "_fit", lambda self, rows: count.append(1) or fit(self, rows))
+    assert cross_validate(estimator, grid, vectors, folds=2)[0] == pytest.approx(alone, abs=1e-12)
+    assert len(count) == fits + 1  # the last one is the refit on all rows
+
+
 def test_large_entries_of_the_activity_core_are_not_broadcast(spark, scratch_dir, capsys):
     rows = spark.createDataFrame([("u", "s")], "user_id string, song_id string")
     side = core.Side(rows, scratch_dir, "user_id", "song_id", 1, 1)
