@@ -209,7 +209,7 @@ FOREST_GRID = [{"num_trees": t, "max_depth": d} for t in (10, 20, 30) for d in (
 BOOSTED_GRID = [{"max_iter": r, "max_depth": d} for r in (10, 20, 50) for d in (3, 5, 10)]
 
 
-def _tune(spark, data_dir, kind: str, seed: int, parallelism: int = 4):
+def _tune(spark, data_dir, kind: str, seed: int, parallelism: int | None = None):
     train, test = _train_test(spark, data_dir, seed)
     rows = _resampled(train, "downsample", seed)
     if kind == "logistic":
