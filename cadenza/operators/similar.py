@@ -5,48 +5,90 @@ account shared by many people would give the square of a large part of the
 catalogue, so the few largest listeners never make pairs: each song carries a bit
 for each of them, and the common bits of two songs are added to their count.
 Songs that only those listeners join are found through the same bits.
+
+While pairs are counted, a song is one number: its listeners, its bits and its
+place in the order of ids.  So no table is joined to the pairs.  Listeners send one
+row for each of their songs, with all their songs of higher number: the pairs
+themselves arise, are counted and are thinned out where these rows arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.joins import bounded
+from cadenza.operators.ordering import global_positions
 from cadenza.session import cut_lineage
 
 # Largest listeners whose songs are compared by bits.
 LARGEST_LISTENERS = 4
+# Binary digits of a song's place in the order of ids.
+PLACE_BITS = 31
+# Pairs, repeats included, that one task counts, about.
+PAIRS_PER_TASK = 2_000_000
+
 
+def song_numbers(heard: DataFrame, largest: DataFrame, size: int) -> DataFrame:
+    """``song_id, song`` of distinct ``user_id, song_id`` rows; ``largest`` gives each of ``size`` listeners a ``bit``.
 
-def song_profiles(heard: DataFrame, largest: DataFrame) -> DataFrame:
-    """``song_id, listeners, bits`` of distinct ``user_id, song_id`` rows; ``largest`` numbers listeners by ``bit``."""
+    ``song`` holds, from its highest digits down, the number of listeners, the bits
+    of the largest listeners among them, and the place of the id among all ids.
+    """
     bit = F.coalesce(F.col("bit"), F.lit(0))
-    return (
+    profiles = (
         heard.join(F.broadcast(largest), "user_id", "left")
         .groupBy("song_id")
-        .agg(F.count(F.lit(1)).alias("listeners"), F.bit_or(bit).alias("bits"))
+        .agg(F.count(F.lit(1)).alias("listeners"), F.bit_or(bit).cast("long").alias("bits"))
     )
+    number = F.shiftleft("listeners", PLACE_BITS + size) + F.shiftleft("bits", PLACE_BITS) + F.col("place")
+    return global_positions(profiles, [F.col("song_id")], "place").select("song_id", number.alias("song"))
+
+
+def place_of(song: str) -> Column:
+    return F.col(song).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
 
 
-def joined_by_largest(profiles: DataFrame, n: int, min_shared: int, largest: int) -> DataFrame:
+def bits_of(song: str, size: int) -> Column:
+    return F.shiftright(song, PLACE_BITS).bitwiseAND(F.lit((1 << size) - 1))
+
+
+def listeners_of(song: str, size: int) -> Column:
+    return F.shiftright(song, PLACE_BITS + size)
+
+
+def joined_by_largest(songs: DataFrame, n: int, min_shared: int, size: int) -> DataFrame:
     """Pairs ``a < b`` of songs that may be among each other's first ``n`` through the largest listeners alone.
 
     Of all songs with the same bits, those with fewest listeners come first in
     every list, so the first ``n + 1`` of each bit pattern are enough.
     """
-    order = Window.partitionBy("bits").orderBy("listeners", "song_id")
-    first = profiles.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= n + 1)
+    known = songs.select("song", bits_of("song", size).alias("bits"))
+    first = known.withColumn("_nth", F.row_number().over(Window.partitionBy("bits").orderBy("song"))).where(F.col("_nth") <= n + 1)
     patterns = F.filter(
-        F.sequence(F.lit(0), F.lit((1 << largest) - 1)),
+        F.sequence(F.lit(0).cast("long"), F.lit((1 << size) - 1).cast("long")),
         lambda p: F.bit_count(p.bitwiseAND(F.col("bits"))) >= min_shared,
     )
-    wanted = profiles.select("song_id", F.explode(patterns).alias("pattern"))
-    partners = first.select(F.col("bits").alias("pattern"), F.col("song_id").alias("other"))
+    wanted = known.select("song", F.explode(patterns).alias("pattern"))
+    partners = first.select(F.col("bits").alias("pattern"), F.col("song").alias("other"))
     return (
         wanted.join(F.broadcast(partners), "pattern")
-        .where("song_id <> other")
-        .select(F.least("song_id", "other").alias("a"), F.greatest("song_id", "other").alias("b"))
+        .where("song <> other")
+        .select(F.least("song", "other").alias("a"), F.greatest("song", "other").alias("b"))
+    )
+
+
+def joined_by_listener(heard: DataFrame) -> DataFrame:
+    """``a, others`` for each ``user_id, song`` row: the listener's songs of higher number, if any.
+
+    A song with few listeners has a low number, so the songs that everybody knows
+    gather few rows.
+    """
+    own = heard.groupBy("user_id").agg(F.sort_array(F.collect_list("song")).alias("songs"))
+    return (
+        own.select("songs", F.posexplode("songs").alias("nth", "a"))
+        .where(F.col("nth") + 1 < F.size("songs"))
+        .select("a", F.slice("songs", F.col("nth") + 2, F.size("songs")).alias("others"))
     )
 
 
@@ -58,38 +100,44 @@ def similar_songs(listens: DataFrame, n: int = 10, min_shared: int = 2, largest:
     matter.  Songs with fewer than ``min_shared`` common listeners are not similar.
     """
     heard = cut_lineage(listens.select("user_id", "song_id").distinct())
-    leaders = heard.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(largest).select("user_id")
+    sizes = cut_lineage(heard.groupBy("user_id").count())
+    leaders = sizes.orderBy(F.desc("count"), "user_id").limit(largest).select("user_id")
     numbered = [(row.user_id, 1 << i) for i, row in enumerate(leaders.collect())]
-    largest_users = heard.sparkSession.createDataFrame(numbered, "user_id string, bit int")
-    profiles = cut_lineage(song_profiles(heard, largest_users))
-
-    others = heard.join(F.broadcast(largest_users), "user_id", "left_anti")
-    left = others.select("user_id", F.col("song_id").alias("a"))
-    right = others.select("user_id", F.col("song_id").alias("b"))
-    together = left.join(right, "user_id").where("a < b").select("a", "b", F.lit(1).alias("both"))
-    through = joined_by_largest(profiles, n, min_shared, largest).withColumn("both", F.lit(0))
-    pairs = together.unionByName(through).groupBy("a", "b").agg(F.sum("both").alias("both"))
-
-    known = bounded(profiles)
-    sides = pairs
-    for side in ("a", "b"):
-        sides = sides.join(
-            known.select(
-                F.col("song_id").alias(side), F.col("listeners").alias(f"{side}_listeners"), F.col("bits").alias(f"{side}_bits")
-            ),
-            side,
-        )
-    shared = F.col("both") + F.bit_count(F.col("a_bits").bitwiseAND(F.col("b_bits")))
-    similarity = F.col("shared_users") / (F.col("a_listeners") + F.col("b_listeners") - F.col("shared_users"))
-    scored = sides.withColumn("shared_users", shared).where(F.col("shared_users") >= min_shared).withColumn("similarity", similarity)
+    largest_users = F.broadcast(heard.sparkSession.createDataFrame(numbered, "user_id string, bit int"))
+    songs = bounded(song_numbers(heard, largest_users, largest))
+
+    ordinary = sizes.where("user_id is not null").join(largest_users, "user_id", "left_anti")
+    pairs = ordinary.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    others = heard.where("user_id is not null").join(largest_users, "user_id", "left_anti").join(songs, "song_id")
+    together = joined_by_listener(others.select("user_id", "song")).withColumn("both", F.lit(1))
+    through = joined_by_largest(songs, n, min_shared, largest).select("a", F.array("b").alias("others"), F.lit(0).alias("both"))
+    counted = (
+        together.unionByName(through)
+        .repartition(1 + int(pairs) // PAIRS_PER_TASK, "a")
+        .select("a", F.explode("others").alias("b"), "both")
+        .groupBy("a", "b")
+        .agg(F.sum("both").alias("both"))
+    )
+
+    shared = F.col("both") + F.bit_count(bits_of("a", largest).bitwiseAND(bits_of("b", largest)))
+    either = listeners_of("a", largest) + listeners_of("b", largest) - F.col("shared_users")
+    scored = (
+        counted.select("a", "b", shared.alias("shared_users"))
+        .where(F.col("shared_users") >= min_shared)
+        .withColumn("similarity", F.col("shared_users") / either)
+    )
     directions = F.array(
-        F.struct(F.col("a").alias("song_id"), F.col("b").alias("other_song_id")),
-        F.struct(F.col("b").alias("song_id"), F.col("a").alias("other_song_id")),
+        F.struct(F.col("a").alias("song"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("song"), F.col("a").alias("other")),
     )
-    order = Window.partitionBy("song_id").orderBy(F.desc("similarity"), "other_song_id")
-    return (
+    order = Window.partitionBy("song").orderBy(F.desc("similarity"), place_of("other"))
+    best = (
         scored.select(F.inline(directions), "shared_users", "similarity")
         .withColumn("position", F.row_number().over(order))
         .where(F.col("position") <= n)
+    )
+    return (
+        best.join(songs, "song")
+        .join(songs.select(F.col("song").alias("other"), F.col("song_id").alias("other_song_id")), "other")
         .select("song_id", "position", "other_song_id", "shared_users", "similarity")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -43,6 +44,13 @@ def test_similar_songs_with_large_accounts(spark, largest):
         assert {tuple(r) for r in found} == brute_force(rows, n, min_shared) and len(found) == len(set(found))
 
 
+def test_pairs_of_songs_are_not_exchanged(spark):
+    rows = [(f"u{i % 30}", f"s{i % 7}", 1) for i in range(300)]
+    found = similar_songs(spark.createDataFrame(rows, "user_id string, song_id string, plays int"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "explode" in plan and not re.search(r"hashpartitioning\(a#\w+, b#", plan)
+
+
 def test_no_listens_no_similar_songs(spark):
     assert similar_songs(spark.createDataFrame([], "user_id string, song_id string, plays int")).count() == 0
 
