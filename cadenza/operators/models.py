@@ -176,18 +176,21 @@ def cross_validate(
 
     Grid points should be listed so that, among equal scores, the preferred
     one comes first: the first maximum wins.  Points that differ only in their number
-    of iterations share their fits.  Up to ``parallelism`` fits run at once, by default as many as
-    there are cores, up to 16.  Returns ``(metrics, model)``.
+    of iterations, or in how a penalty of zero is mixed, share their fits.  Up to
+    ``parallelism`` fits run at once, by default as many as there are cores, up to 16.
+    Returns ``(metrics, model)``.
     """
     spark, path = train.sparkSession, f"{run_folder(train.sparkSession, 'cross_validation')}/rows"
     track_folds(train, folds, seed).write.parquet(path)
     # Each iteration is a job of its own, so few rows are best read by few tasks.
     tasks = 1 + spark.read.parquet(path).count() // TASK_ROWS
 
-    limit_of = getattr(estimator, "maxIter", None)
+    limit_of, mix = getattr(estimator, "maxIter", None), getattr(estimator, "elasticNetParam", None)
     families: list[tuple[dict, list[int]]] = []  # settings without the iterations, and the grid points that share them
     for place, point in enumerate(grid):
         settings = {param: value for param, value in point.items() if param != limit_of}
+        if mix in settings and settings.get(estimator.regParam, estimator.getRegParam()) == 0:
+            del settings[mix]  # there is no penalty to mix
         known = next((places for others, places in families if others == settings), None)
         if known is None:
             families.append((settings, [place]))
@@ -215,4 +218,7 @@ def cross_validate(
     with ThreadPoolExecutor(max_workers=parallelism or min(16, spark.sparkContext.defaultParallelism)) as pool:
         found = list(pool.map(fold_aurocs, work))
     metrics = [fmean(scores[place] for scores in found if place in scores) for place in range(len(grid))]
-    return metrics, fit(estimator.copy(dict(grid[metrics.index(max(metrics))])), train)
+    best = estimator.copy(dict(grid[metrics.index(max(metrics))]))
+    if mix is not None:  # a regression reads its rows many times, and does not depend on how they are divided
+        train = spark.read.parquet(path).drop("fold").coalesce(tasks)
+    return metrics, fit(best, train)

@@ -176,6 +176,16 @@ def test_settings_that_differ_in_iterations_share_fits(vectors, monkeypatch, mak
     assert len(count) == fits + 1  # the last one is the refit on all rows
 
 
+def test_mixes_of_no_penalty_share_their_fits(vectors, monkeypatch):
+    estimator = logistic()
+    grid = [{estimator.regParam: reg, estimator.elasticNetParam: mix} for reg in (0.0, 0.1) for mix in (0.0, 0.2)]
+    alone = [cross_validate(estimator, [point], vectors, folds=2)[0][0] for point in grid]
+    count, fit = [], type(estimator)._fit
+    monkeypatch.setattr(type(estimator), "_fit", lambda self, rows: count.append(1) or fit(self, rows))
+    assert cross_validate(estimator, grid, vectors, folds=2)[0] == pytest.approx(alone, abs=1e-12)
+    assert len(count) == 3 * 2 + 1
+
+
 def test_large_entries_of_the_activity_core_are_not_broadcast(spark, scratch_dir, capsys):
     rows = spark.createDataFrame([("u", "s")], "user_id string, song_id string")
     side = core.Side(rows, scratch_dir, "user_id", "song_id", 1, 1)
