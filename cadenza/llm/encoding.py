@@ -3,14 +3,16 @@
 Natural text repeats its words, and a byte-level BPE never merges across a space
 that starts a word.  So a batch is cut at those spaces, each distinct word is
 encoded once by the ``tokenizers`` library, and the ids are put together again.
-Words seen in earlier batches are remembered up to a fixed number.  The ids are
-those of encoding every text whole.
+The words seen first, among them the frequent ones, are remembered up to a fixed
+number, also for later tasks of the same Python worker.  The ids are those of
+encoding every text whole.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -59,7 +61,7 @@ def joined(encodings: list) -> tuple[np.ndarray, np.ndarray]:
 class TextEncoder:
     """Encodes arrays of texts; a control string of the vocabulary inside a text gives its own id, as in the library."""
 
-    def __init__(self, vocabulary: str, memo_words: int = 1_000_000):
+    def __init__(self, vocabulary: str, memo_words: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
@@ -70,12 +72,15 @@ class TextEncoder:
         self.opens_word = np.zeros(max(names.values()) + 1, bool)
         self.opens_word[[i for name, i in names.items() if name.startswith(WORD_SPACE)]] = True
         self.memo_words = memo_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.words = pa.array([""], pa.string())
         self.flat, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
 
+    def _forget_later_words(self) -> None:
+        """Keep the first ``memo_words`` words only."""
+        n = self.memo_words
+        self.flat = self.flat[: self.starts[n]]
+        self.words, self.starts, self.lengths = self.words[:n], self.starts[:n], self.lengths[:n]
+
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return joined(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
@@ -107,7 +112,7 @@ class TextEncoder:
 
         coded = pieces.dictionary_encode()
         if len(self.words) > self.memo_words:
-            self._forget()
+            self._forget_later_words()
         known = pc.index_in(coded.dictionary, value_set=self.words)
         places = pc.fill_null(known, -1).to_numpy(zero_copy_only=False).copy()
         if known.null_count:
@@ -121,6 +126,12 @@ class TextEncoder:
         return ids, np.add.reduceat(lengths, heads)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this Python process: loading a vocabulary and learning its frequent words takes long."""
+    return TextEncoder(vocabulary)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = 8 << 20, max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most ``max_bytes`` of text, or a single longer text."""
     for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.common import documents_of
-from cadenza.llm.encoding import TextEncoder, slices, tokenizer_json, with_end
+from cadenza.llm.encoding import slices, tokenizer_json, with_end, worker_encoder
 
 MAX_TOKENS = 1024
 # Attention of one token over another, against its linear work in a model of width 1024: 1 / (6 x width).
@@ -95,7 +95,7 @@ def pack_documents(
     vocabulary = tokenizer_json(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = TextEncoder(vocabulary), TaskContext.get().partitionId() << 40
+        encoder, sequence = worker_encoder(vocabulary), TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
             ids, bounds = with_end(*encoder.encode(batch["text"]))
             lengths = np.diff(bounds)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.common import documents_of
-from cadenza.llm.encoding import TextEncoder, slices, tokenizer_json, with_end
+from cadenza.llm.encoding import slices, tokenizer_json, with_end, worker_encoder
 from cadenza.session import run_folder
 
 # Bytes of a row group and of a page, and rows of a page at most.
@@ -40,7 +40,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str | None = N
     vocabulary = tokenizer_json(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, before = TextEncoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, shard, before = worker_encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
             ids, bounds = with_end(*encoder.encode(batch["text"]))
             yield pa.RecordBatch.from_pydict(

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cadenza.llm.encoding import TextEncoder, default_tokenizer, slices, tokenizer_json
+from cadenza.llm.encoding import TextEncoder, default_tokenizer, slices, tokenizer_json, worker_encoder
 from cadenza.llm.packing import assign, cost, pack_documents, pieces_of
 from cadenza.llm.token_store import checksums, read_token_store, write_token_store
 
@@ -36,6 +36,17 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, plain, texts):
     assert [ids[e - n : e].tolist() for e, n in zip(ends, lengths, strict=True)] == [plain(t) for t in texts]
 
 
+def test_first_words_stay_known(plain):
+    own = TextEncoder(tokenizer_json(), memo_words=4)
+    for texts in (["x the of and"], [" ".join(f"x{i}" for i in range(20))], ["y of the end"], ["z and of"]):
+        assert own.encode(pa.array(texts))[0].tolist() == plain(texts[0])
+        assert own.words.to_pylist()[:4] == ["", "x", "the", "of"]
+
+
+def test_tasks_of_one_worker_share_an_encoder():
+    assert worker_encoder(tokenizer_json()) is worker_encoder(tokenizer_json())
+
+
 def test_slices_cover_all_rows_in_order():
     texts = ["a" * n for n in (5, 0, 30, 1, 1, 1, 50, 2)]
     batch = pa.RecordBatch.from_pydict({"text": texts})
