@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import defaultdict
 
@@ -43,6 +44,33 @@ def test_first_words_stay_known(plain):
         assert own.words.to_pylist()[:4] == ["", "x", "the", "of"]
 
 
+def test_a_word_is_encoded_once_whatever_follows_it():
+    own = TextEncoder(tokenizer_json())
+    own.encode(pa.array(["of day, day. day! day's day\n", "of day"]))
+    assert own.words.to_pylist() == ["", "of", "day", ",", ".", "!", "'s"]
+
+
+# Pieces that meet where texts may or may not split; made up for this test.
+JOINTS = ["a", "Be", "é", "ж", "字", "。", "😀", "7", "²", "'", "'s", "'ll", "’", ".", "--", " ", " ", "\n", "\r\n", "\t", "\x0b"]
+JOINTS += ["\x85", "\xa0", "\u2003", "\u200b", "\u3000", "\u0301", "<|endoftext|>", "long" * 40]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(JOINTS), max_size=12).map("".join), max_size=5), st.integers(0, 2))
+def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, plain, texts, skipped):
+    ids, lengths = encoder.encode(pa.array(texts, pa.string())[skipped:])
+    ends = np.cumsum(lengths)
+    assert [ids[e - n : e].tolist() for e, n in zip(ends, lengths, strict=True)] == [plain(t) for t in texts[skipped:]]
+
+
+def test_vocabularies_with_other_splits_encode_whole_texts():
+    path = os.path.join(os.path.dirname(default_tokenizer()), "word_bpe_49k.json")
+    texts = ["Two  words, it's\n done", "", "two"]
+    ids, lengths = TextEncoder(tokenizer_json(path)).encode(pa.array(texts))
+    own = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(own, []) and lengths.tolist() == [len(o) for o in own]
+
+
 def test_tasks_of_one_worker_share_an_encoder():
     assert worker_encoder(tokenizer_json()) is worker_encoder(tokenizer_json())
 
