@@ -126,18 +126,17 @@ def similar_songs(listens: DataFrame, n: int = 10, min_shared: int = 2, largest:
         .where(F.col("shared_users") >= min_shared)
         .withColumn("similarity", F.col("shared_users") / either)
     )
-    directions = F.array(
-        F.struct(F.col("a").alias("song"), F.col("b").alias("other")),
-        F.struct(F.col("b").alias("song"), F.col("a").alias("other")),
-    )
-    order = Window.partitionBy("song").orderBy(F.desc("similarity"), place_of("other"))
+    # From here on a song is its place alone, which orders ties and is less to send than the whole number.
+    a, b = place_of("a"), place_of("b")
+    directions = F.array(F.struct(a.alias("place"), b.alias("other")), F.struct(b.alias("place"), a.alias("other")))
     best = (
         scored.select(F.inline(directions), "shared_users", "similarity")
-        .withColumn("position", F.row_number().over(order))
+        .withColumn("position", F.row_number().over(Window.partitionBy("place").orderBy(F.desc("similarity"), "other")))
         .where(F.col("position") <= n)
     )
+    ids = songs.select(place_of("song").alias("place"), "song_id")
     return (
-        best.join(songs, "song")
-        .join(songs.select(F.col("song").alias("other"), F.col("song_id").alias("other_song_id")), "other")
+        best.join(ids, "place")
+        .join(ids.select(F.col("place").alias("other"), F.col("song_id").alias("other_song_id")), "other")
         .select("song_id", "position", "other_song_id", "shared_users", "similarity")
     )

@@ -51,6 +51,21 @@ def test_pairs_of_songs_are_not_exchanged(spark):
     assert "explode" in plan and not re.search(r"hashpartitioning\(a#\w+, b#", plan)
 
 
+def test_similar_songs_are_ranked_by_their_places_alone(spark):
+    rows = [(f"u{i % 30}", f"s{i % 7}", 1) for i in range(300)]
+    found = similar_songs(spark.createDataFrame(rows, "user_id string, song_id string, plays int"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # If a part of the order has to be worked out first, Spark sends it along as one more column, _w0.
+    assert re.search(r"windowspecdefinition\(place#\w+, similarity#\w+ DESC NULLS LAST, other#", plan) and "_w0" not in plan
+
+
+def test_similar_songs_with_missing_ids(spark):
+    rows = [("u1", "a"), ("u1", "b"), ("u2", "a"), ("u2", "b"), (None, "a"), (None, "b"), ("u1", None), ("u3", "b")] * 2
+    found = similar_songs(spark.createDataFrame(rows, "user_id string, song_id string"), 3, 2, 1)
+    # Listeners without an id count once among a song's listeners, and never as shared ones.
+    assert {tuple(r) for r in found.collect()} == {("a", 1, "b", 2, 2 / 5), ("b", 1, "a", 2, 2 / 5)}
+
+
 def test_no_listens_no_similar_songs(spark):
     assert similar_songs(spark.createDataFrame([], "user_id string, song_id string, plays int")).count() == 0
 
