Look up only words that begin like a toxic term

Symptom: op4_toxicity spends most of its CPU time in Python while it scores documents.
Evidence: Over 0.51 GB it took 690 CPU seconds a GB, 636 of them in Python. For each word of each text, three possible terms were built and looked up, though the lexicon has few terms and most texts contain none.
Fix: The distinct words of a text are first compared with the terms by their first four letters, and only words that agree are looked up. Words of letters alone skip the removal of punctuation, and capitals are counted letter by letter of the alphabet instead of character by character of the text.
Effect: at 0.6 GB of input CPU 753 -> 480 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 5112 -> 1566 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 107 -> 28 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 486 -> 354 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
+from string import ascii_uppercase
 
 import pandas as pd
 from pyspark.ml import PipelineModel
@@ -32,6 +33,8 @@ MAX_SAMPLE = 9_000
 TOXIC = 0.7
 # Letters of the word beginnings in the lexicon, and the evidence each term needs.
 BEGINNINGS, MIN_EVIDENCE = (4, 5), 8.0
+# First letters, which a word shares with every term that it matches.
+HEAD = min(BEGINNINGS)
 # Words on each side within which a second-person word counts as near.
 NEAR = 5
 
@@ -50,15 +53,17 @@ PLAIN = re.compile(r"[^\W\d_]*")
 
 def plain_words(text: str) -> tuple[list[str], int]:
     """Words in lower case without punctuation around them, disguised letters restored; and how many were disguised."""
-    words, disguised = [], 0
-    for raw in text.lower().split():
+    words, disguised = text.lower().split(), 0
+    for i, raw in enumerate(words):
+        if raw.isalpha():
+            continue
         word = raw.strip(EDGES)
         if not word.isalpha() and word:
             letters = sum(map(str.isalpha, word))
             if 2 <= letters < len(word):
                 word = "".join(filter(str.isalpha, word.translate(DISGUISES)))
                 disguised += 1
-        words.append(word)
+        words[i] = word
     return words, disguised
 
 
@@ -121,13 +126,24 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
 FEATURES = 8
 
 
-def toxicity_features(text: str, weights: dict[str, float]) -> list[float]:
-    """Lexicon words (number, density, strongest, distinct), those near a second-person word, and style rates."""
+def capitals(text: str) -> int:
+    """Number of capital letters, in any script."""
+    return sum(map(text.count, ascii_uppercase if text.isascii() else filter(str.isupper, set(text))))
+
+
+def toxicity_features(text: str, weights: dict[str, float], heads: Set[str]) -> list[float]:
+    """Lexicon words (number, density, strongest, distinct), those near a second-person word, and style rates.
+
+    ``heads`` are the first letters of the terms in ``weights``.  Few words of a text
+    begin like a term, and only these are looked up.
+    """
     words, disguised = plain_words(text)
     n = len(words)
     if not n:
         return [0.0] * FEATURES
-    hits = [(i, w) for i, word in enumerate(words) if (w := max(map(weights.get, terms_of(word), (0.0,) * 3), default=0))]
+    likely = [word for word in set(words) if word[:HEAD] in heads]
+    found = {word: w for word in likely if (w := max(map(weights.get, terms_of(word), (0.0,) * 3), default=0))}
+    hits = [(i, found[word]) for i, word in enumerate(words) if word in found] if found else []
     near = sum(1 for i, _ in hits if not SECOND_PERSON.isdisjoint(words[max(i - NEAR, 0) : i + NEAR + 1]))
     return [
         math.log1p(len(hits)),
@@ -135,7 +151,7 @@ def toxicity_features(text: str, weights: dict[str, float]) -> list[float]:
         max((w for _, w in hits), default=0.0),
         math.log1p(len({words[i] for i, _ in hits})),
         math.log1p(near),
-        sum(map(str.isupper, text)) / len(text),
+        capitals(text) / len(text),
         (text.count("!") + text.count("?")) / n,
         disguised / n,
     ]
@@ -147,9 +163,10 @@ def with_features(texts: DataFrame, lexicon: Lexicon, own_labels: bool = False)
     @F.pandas_udf("array<double>")
     def features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         weights = {label: lexicon.weights(label) for label in ((0, 1) if own_labels else (None,))}
+        heads = {label: {term[:HEAD] for term in terms} for label, terms in weights.items()}
         for text, label in batches:
             labels = label if own_labels else [None] * len(text)
-            yield pd.Series([toxicity_features(t or "", weights[k]) for t, k in zip(text, labels, strict=True)])
+            yield pd.Series([toxicity_features(t or "", weights[k], heads[k]) for t, k in zip(text, labels, strict=True)])
 
     label = F.col("label") if own_labels else F.lit(0)
     return texts.withColumn("features", array_to_vector(features("text", label)))

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.llm import toxicity
 from cadenza.llm.language import document_languages, identify_language, language_samples
 from cadenza.llm.licences import document_licences, find_licences, learn_licences
 from cadenza.llm.quality import document_quality, drop_poor, learn_quality, quality_features
-from cadenza.llm.toxicity import document_toxicity, evidence, learn_toxicity, plain_words, toxicity_scores
+from cadenza.llm.toxicity import document_toxicity, evidence, learn_toxicity, plain_words, toxicity_features, toxicity_scores
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -83,6 +84,19 @@ def test_insults_are_found(documents, labelled, odd_rows):
     assert len(odd) == len(odd_rows) and all(r.score < 0.7 for r in odd)
 
 
+def test_only_words_that_begin_like_a_term_are_looked_up(monkeypatch):
+    looked_up, terms_of = [], toxicity.terms_of
+    monkeypatch.setattr(toxicity, "terms_of", lambda word: looked_up.append(word) or terms_of(word))
+    weights = {"gronk": 9.0, "gron-": 8.5, "zog": 10.0}
+    # Made up for the test: capitals of two scripts, one disguised word, repeats and signs without letters.
+    text = "You GRONKER, you gr0nk! Éé Ωω zog zoggy -- " + "calm words " * 50
+    found = toxicity_features(text, weights, {"gron", "zog"})
+    assert sorted(looked_up) == ["gronk", "gronker", "zog"]
+    n = len(text.split())
+    assert found == pytest.approx([np.log1p(3), 3 / n, 10.0, np.log1p(3), np.log1p(3), 10 / len(text), 1 / n, 1 / n])
+    assert toxicity_features(" \n", weights, {"gron", "zog"}) == [0.0] * toxicity.FEATURES
+
+
 def test_one_class_or_no_labels(spark, labelled, documents):
     table, labels = labelled
     none = labels.where("false")
