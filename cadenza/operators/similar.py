@@ -29,18 +29,28 @@ PLACE_BITS = 31
 PAIRS_PER_TASK = 2_000_000
 
 
-def song_numbers(heard: DataFrame, largest: DataFrame, size: int) -> DataFrame:
-    """``song_id, song`` of distinct ``user_id, song_id`` rows; ``largest`` gives each of ``size`` listeners a ``bit``.
+def by_listener(listens: DataFrame, size: int) -> DataFrame:
+    """Distinct ``user_id, song_id``, with a ``bit`` for each of the ``size`` listeners with most rows and 0 for others.
+
+    All songs of a listener are laid out together, so that later counts and lists per
+    listener have little to send.  Those with a bit are dealt out by song instead: one of
+    them may own a large share of all rows.
+    """
+    leaders = listens.where("user_id is not null").groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(size)
+    bits = [(row.user_id, 1 << i) for i, row in enumerate(leaders.collect())]
+    largest = F.broadcast(listens.sparkSession.createDataFrame(bits, "user_id string, bit int"))
+    rows = listens.select("user_id", "song_id").join(largest, "user_id", "left").na.fill(0, ["bit"])
+    apart = F.when((F.col("bit") > 0) | F.col("user_id").isNull(), F.col("song_id"))
+    return rows.withColumn("apart", apart).repartition("user_id", "apart").distinct().drop("apart")
+
+
+def song_numbers(heard: DataFrame, size: int) -> DataFrame:
+    """``song_id, song`` of distinct ``user_id, song_id`` rows with the ``bit`` of each of ``size`` listeners.
 
     ``song`` holds, from its highest digits down, the number of listeners, the bits
     of the largest listeners among them, and the place of the id among all ids.
     """
-    bit = F.coalesce(F.col("bit"), F.lit(0))
-    profiles = (
-        heard.join(F.broadcast(largest), "user_id", "left")
-        .groupBy("song_id")
-        .agg(F.count(F.lit(1)).alias("listeners"), F.bit_or(bit).cast("long").alias("bits"))
-    )
+    profiles = heard.groupBy("song_id").agg(F.count(F.lit(1)).alias("listeners"), F.bit_or("bit").cast("long").alias("bits"))
     number = F.shiftleft("listeners", PLACE_BITS + size) + F.shiftleft("bits", PLACE_BITS) + F.col("place")
     return global_positions(profiles, [F.col("song_id")], "place").select("song_id", number.alias("song"))
 
@@ -99,17 +109,13 @@ def similar_songs(listens: DataFrame, n: int = 10, min_shared: int = 2, largest:
     listeners of either; ties go to the smaller id.  Repeated rows and plays do not
     matter.  Songs with fewer than ``min_shared`` common listeners are not similar.
     """
-    heard = cut_lineage(listens.select("user_id", "song_id").distinct())
-    sizes = cut_lineage(heard.groupBy("user_id").count())
-    leaders = sizes.orderBy(F.desc("count"), "user_id").limit(largest).select("user_id")
-    numbered = [(row.user_id, 1 << i) for i, row in enumerate(leaders.collect())]
-    largest_users = F.broadcast(heard.sparkSession.createDataFrame(numbered, "user_id string, bit int"))
-    songs = bounded(song_numbers(heard, largest_users, largest))
-
-    ordinary = sizes.where("user_id is not null").join(largest_users, "user_id", "left_anti")
-    pairs = ordinary.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
-    others = heard.where("user_id is not null").join(largest_users, "user_id", "left_anti").join(songs, "song_id")
-    together = joined_by_listener(others.select("user_id", "song")).withColumn("both", F.lit(1))
+    heard = cut_lineage(by_listener(listens, largest))
+    songs = bounded(song_numbers(heard, largest))
+
+    ordinary = heard.where("bit = 0 and user_id is not null")
+    sizes = ordinary.groupBy("user_id").count()
+    pairs = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    together = joined_by_listener(ordinary.join(songs, "song_id").select("user_id", "song")).withColumn("both", F.lit(1))
     through = joined_by_largest(songs, n, min_shared, largest).select("a", F.array("b").alias("others"), F.lit(0).alias("both"))
     counted = (
         together.unionByName(through)

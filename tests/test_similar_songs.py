@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators.similar import similar_songs
+from cadenza.operators.similar import by_listener, similar_songs
 from cadenza.plans import classify
 from cadenza.plans.common import load_clean_labels, load_genre_codes
 
@@ -59,6 +59,16 @@ def test_similar_songs_are_ranked_by_their_places_alone(spark):
     assert re.search(r"windowspecdefinition\(place#\w+, similarity#\w+ DESC NULLS LAST, other#", plan) and "_w0" not in plan
 
 
+def test_listens_are_exchanged_once_to_lie_by_listener(spark):
+    rows = [("all", f"s{i}") for i in range(9)] + [("u1", "s1"), ("u1", "s2"), (None, "s1"), ("u2", None)]
+    heard = by_listener(spark.createDataFrame(rows * 2, "user_id string, song_id string"), 1)
+    plan = heard._jdf.queryExecution().executedPlan().toString()
+    # The column "apart" deals the songs of the largest listener over all tasks.
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\w+", "", plan))
+    assert exchanges == ["user_id, apart"]
+    assert sorted(heard.collect(), key=str) == sorted(((u, s, int(u == "all")) for u, s in rows), key=str)
+
+
 def test_similar_songs_with_missing_ids(spark):
     rows = [("u1", "a"), ("u1", "b"), ("u2", "a"), ("u2", "b"), (None, "a"), (None, "b"), ("u1", None), ("u3", "b")] * 2
     found = similar_songs(spark.createDataFrame(rows, "user_id string, song_id string"), 3, 2, 1)
